@@ -78,3 +78,12 @@ def category_counts(items: DataFrame, with_marker: bool = False) -> DataFrame:
         .groupBy("dimension", "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The right side is a global aggregate (exactly one row), so the join on a
+    constant key cannot multiply rows.
+    """
+    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
