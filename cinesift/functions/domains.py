@@ -53,3 +53,19 @@ SEVERITY_PENALTY = {"info": 0.1, "warning": 0.3, "error": 0.7, "critical": 1.0}
 
 # Integer gender codes of the film-metadata service.
 GENDER_CODES = {0: "unknown", 1: "female", 2: "male", 3: "non-binary"}
+
+# Older record contract: allowed genres (the standard ones without "TV Movie", plus the catch-all).
+V10_GENRES = (
+    "Action", "Adventure", "Animation", "Comedy", "Crime", "Documentary", "Drama", "Family", "Fantasy",
+    "History", "Horror", "Music", "Mystery", "Romance", "Science Fiction", "Thriller", "War", "Western", "Other",
+)
+
+# Older record contract: allowed language codes.
+V10_LANGUAGES = (
+    "en", "es", "fr", "de", "it", "ja", "ko", "zh", "pt", "ru", "ar", "pl", "ms", "tl", "sr", "fa", "te", "ml",
+    "no", "hu", "cs", "hi", "tr", "ta", "other",
+)
+
+# Older record contract: allowed person roles and genders.
+V10_ROLES = ("actor", "director", "writer", "producer", "composer", "cinematographer", "editor")
+V10_GENDERS = ("male", "female", "non-binary", "other", "unknown")
