@@ -69,3 +69,41 @@ V10_LANGUAGES = (
 # Older record contract: allowed person roles and genders.
 V10_ROLES = ("actor", "director", "writer", "producer", "composer", "cinematographer", "editor")
 V10_GENDERS = ("male", "female", "non-binary", "other", "unknown")
+
+# Current record contract: allowed language codes (anything else maps to "other").
+V11_LANGUAGES = (
+    "en", "es", "fr", "de", "it", "ja", "ko", "zh", "pt", "ru", "ar", "hi", "th", "nl", "sv", "no", "da", "fi",
+    "pl", "tr", "hu", "cs", "sk", "ms", "tl", "sr", "fa", "te", "ml", "ta", "other",
+)
+
+# Current record contract: content ratings.
+CONTENT_RATINGS = ("G", "PG", "PG-13", "R", "NC-17", "NR", "Unknown")
+
+# Crew jobs kept when mapping detail responses to older-contract records.
+V10_CREW_JOBS = ("Director", "Producer", "Writer", "Screenplay", "Executive Producer")
+
+# Current record contract: job titles (title-cased) mapped to standard jobs.
+JOB_TITLES = {
+    "Director": "Director", "Writer": "Writer", "Screenplay": "Writer", "Producer": "Producer",
+    "Executive Producer": "Producer", "Co-Producer": "Producer", "Cinematographer": "Cinematographer",
+    "Director Of Photography": "Cinematographer", "Editor": "Editor", "Film Editor": "Editor",
+    "Music": "Composer", "Original Music Composer": "Composer", "Sound": "Sound",
+    "Production Design": "Production Designer", "Art Director": "Art Director", "Costume Design": "Costume Designer",
+}
+
+# Current record contract: departments, and synonyms (title-cased) mapped onto them; others become "Crew".
+DEPARTMENTS = (
+    "Directing", "Writing", "Production", "Camera", "Editing", "Sound", "Art", "Costume & Make-Up",
+    "Visual Effects", "Lighting", "Crew",
+)
+DEPARTMENT_SYNONYMS = {
+    "Director": "Directing", "Writer": "Writing", "Cinematography": "Camera", "Photography": "Camera",
+    "Music": "Sound", "Art Direction": "Art", "Costume": "Costume & Make-Up", "Makeup": "Costume & Make-Up",
+    "VFX": "Visual Effects",
+}
+
+# Current record contract: placeholder titles and synopsis phrases that reject a record.
+PLACEHOLDER_TITLES = ("untitled", "tbd", "tba", "unknown", "n/a")
+V11_SYNOPSIS_PLACEHOLDERS = (
+    "no overview found", "plot unknown", "synopsis unavailable", "description not available", "coming soon",
+)
