@@ -83,7 +83,9 @@ def category_counts(items: DataFrame, with_marker: bool = False) -> DataFrame:
 def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The right side is a global aggregate (exactly one row), so the join on a
-    constant key cannot multiply rows.
+    The aggregate runs once as a scalar subquery and its values are read as
+    constants by every row: no join, no shuffle of ``df``.
     """
-    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
+    cols = one_row.columns
+    value = one_row.select(F.struct(*[F.col(c) for c in cols]).alias("_one")).scalar()
+    return df.withColumn("_one", value).select(*[F.col(c) for c in df.columns], *[F.col("_one")[c].alias(c) for c in cols])

@@ -343,3 +343,77 @@ def pca_projection(items: DataFrame, c: int = 3) -> DataFrame:
         for i in order
     ]
     return zs.select("movie_id", F.array(*comps).alias("pc"), F.array(*[F.lit(e) for e in explained]).alias("explained"))
+
+
+# ---------------------------------------------------------------- assembled export table
+
+EXPORT_FEATURES = (*GENRE_COLUMNS, *DECADE_COLUMNS, *RUNTIME_COLUMNS, *RATING_COLUMNS)
+
+# Feature descriptions by exact name, then by name prefix (first match in this order).
+FEATURE_DESCRIPTIONS = {
+    "decade_std": "Standardised release decade",
+    "has_runtime": "Runtime was known (1) or imputed (0)",
+    "runtime_std": "Standardised runtime in minutes",
+    "avg_std": "Standardised average rating",
+    "logcount_std": "Standardised log(1 + rating count)",
+    "product_std": "Standardised average rating times log count",
+}
+FEATURE_PREFIXES = (
+    ("genre_", "genre", "Genre indicator: "),
+    ("era_", "temporal", "Release era indicator: "),
+    ("decade", "temporal", "Release decade feature: "),
+    ("rt_", "runtime", "Runtime bin: "),
+    ("runtime", "runtime", "Runtime feature: "),
+    ("has_runtime", "runtime", "Runtime feature: "),
+    ("band_", "rating", "Rating band: "),
+    ("avg_", "rating", "Rating feature: "),
+    ("logcount", "rating", "Rating feature: "),
+    ("product", "rating", "Rating feature: "),
+    ("n_cast", "cast_crew", "Cast and crew feature: "),
+    ("n_crew", "cast_crew", "Cast and crew feature: "),
+    ("cast_", "cast_crew", "Cast and crew feature: "),
+    ("crew_", "cast_crew", "Cast and crew feature: "),
+    ("tfidf_", "text", "Text term weight: "),
+)
+
+
+def feature_catalog(spark, names: tuple[str, ...] = EXPORT_FEATURES) -> DataFrame:
+    """(position, name, category, description) of the exported features."""
+    rows = []
+    for i, n in enumerate(names):
+        cat, desc = "other", f"Feature: {n}"
+        for prefix, c, text in FEATURE_PREFIXES:
+            if n.startswith(prefix):
+                cat, desc = c, text + n[len(prefix):].replace("_", " ").strip()
+                break
+        rows.append((i, n, cat, FEATURE_DESCRIPTIONS.get(n, desc)))
+    return spark.createDataFrame(rows, "position int, name string, category string, description string")
+
+
+def assembled_features(items: DataFrame) -> DataFrame:
+    """(movie_id, title, release_year, features): the four feature blocks in order.
+
+    Items are hash-partitioned by movie_id after the current-record
+    aggregation and every block keeps that partitioning, so the joins below
+    need no further shuffle.
+    """
+    g = genre_multi_hot(items)
+    d = decade_features(items, keep_missing=True)
+    r = runtime_features(items)
+    t = rating_features(items)
+    base = items.select("movie_id", F.trim("title").alias("title"), "release_year")
+    j = base.join(g, "movie_id").join(d, "movie_id").join(r, "movie_id").join(t, "movie_id")
+    return j.select("movie_id", "title", "release_year", F.array(*[F.col(c).cast("double") for c in EXPORT_FEATURES]).alias("features"))
+
+
+def export_features(table: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
+    """Write the feature table as CSV (one column per feature), JSON lines and
+    Parquet, plus the feature name and category table."""
+    out = out_dir.rstrip("/")
+    paths = {k: f"{out}/{k}" for k in ("csv", "json", "parquet", "feature_catalog")}
+    wide = table.select("movie_id", "title", "release_year", *[F.col("features")[i].alias(n) for i, n in enumerate(EXPORT_FEATURES)])
+    wide.write.mode(mode).option("header", True).csv(paths["csv"])
+    table.write.mode(mode).json(paths["json"])
+    table.write.mode(mode).parquet(paths["parquet"])
+    feature_catalog(table.sparkSession).write.mode(mode).json(paths["feature_catalog"])
+    return paths

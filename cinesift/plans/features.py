@@ -113,3 +113,8 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     """Sparse TF-IDF term weights of synopses."""
     docs = _items(spark, root, "synopsis").select("movie_id", F.col("synopsis").alias("text"))
     return tfidf(docs)
+
+
+def feature_export(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled item feature table (genre, era, runtime and rating blocks)."""
+    return feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))

@@ -115,3 +115,10 @@ def list_field_clean(spark: SparkSession, root: str) -> DataFrame:
         clean_list_ci(F.col("metadata.production_companies")).alias("companies"),
         clean_country_codes(F.col("metadata.production_countries")).alias("countries"),
     )
+
+
+def contract_v11_validation(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Catalog records checked against the current nested contract."""
+    from cinesift.operators.contract import validate_v11
+
+    return validate_v11(_records(spark, root), as_of)
