@@ -122,3 +122,8 @@ def contract_v11_validation(spark: SparkSession, root: str, as_of: date = AS_OF)
     from cinesift.operators.contract import validate_v11
 
     return validate_v11(_records(spark, root), as_of)
+
+
+def field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of records where each optional field is present and non-empty."""
+    return rules.field_completeness(_records(spark, root))
