@@ -13,8 +13,8 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -37,17 +37,17 @@ def strip_accents(s: pd.Series) -> pd.Series:
     return s.map(lambda t: None if t is None else "".join(ch for ch in unicodedata.normalize("NFKD", t) if not unicodedata.combining(ch)))
 
 
-def terms(text: Column, stop_words: list[str]) -> Column:
-    """One- and two-word terms of a cleaned text, stop words removed first."""
-    toks = F.regexp_extract_all(text, F.lit(r"(?U)\b\w\w+\b"), 0)
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    kept = F.filter(toks, lambda t: ~F.array_contains(stops, t))
-    n = F.size(kept)
-    bigrams = F.transform(
-        F.filter(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: i < n),
-        lambda i: F.concat_ws(" ", F.try_element_at(kept, i), F.try_element_at(kept, i + 1)),
-    )
-    return F.concat(kept, bigrams)
+def with_terms(docs: DataFrame, text: str = "t", out: str = "terms") -> DataFrame:
+    """Add ``out``: one- and two-word terms of ``text``, stop words removed first.
+
+    Tokenising, stop-word removal and pairing run as Spark ML stages on the
+    JVM, each linear in the length of the text.
+    """
+    tok = RegexTokenizer(inputCol=text, outputCol="_tok", pattern=r"(?U)\b\w\w+\b", gaps=False, toLowercase=True)
+    stop = StopWordsRemover(inputCol="_tok", outputCol="_kept", stopWords=StopWordsRemover.loadDefaultStopWords("english"))
+    pairs = NGram(n=2, inputCol="_kept", outputCol="_pairs")
+    staged = pairs.transform(stop.transform(tok.transform(docs.where(F.col(text).isNotNull()))))
+    return staged.withColumn(out, F.concat("_kept", "_pairs")).drop("_tok", "_kept", "_pairs")
 
 
 def tfidf(docs: DataFrame, params: dict | None = None, n_docs: int | None = None) -> DataFrame:
@@ -55,10 +55,9 @@ def tfidf(docs: DataFrame, params: dict | None = None, n_docs: int | None = None
     if n_docs is None:
         n_docs = docs.count()
     p = params or adaptive_params(n_docs)
-    stop = StopWordsRemover.loadDefaultStopWords("english")
     cleaned = docs.select("movie_id", strip_accents(clean_text(F.col("text"))).alias("t"))
     tf = (
-        cleaned.select("movie_id", F.explode(terms(F.col("t"), stop)).alias("term"))
+        with_terms(cleaned).select("movie_id", F.explode("terms").alias("term"))
         .groupBy("movie_id", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
