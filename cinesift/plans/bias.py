@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import bias
+from cinesift.session import materialise
 from cinesift.sources.records import current_items
 from cinesift.sources.tables import read_table
 
@@ -16,8 +17,11 @@ from cinesift.sources.tables import read_table
 AS_OF_YEAR = 2026
 
 
-def _items(spark: SparkSession, root: str) -> DataFrame:
-    return current_items(read_table(spark, root, "catalog_records"), *bias.bias_columns())
+def _items(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """Current records with the bias columns; with ``shared`` they are built
+    once and checkpointed, for jobs that run several analyses over them."""
+    items = current_items(read_table(spark, root, "catalog_records"), *bias.bias_columns())
+    return materialise(items) if shared else items
 
 
 def geographic_bias(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +61,12 @@ def crew_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def compliance_verdict(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The five analyses' severities combined into one verdict and score."""
-    return bias.compliance_verdict(_items(spark, root), as_of_year)
+    return bias.compliance_verdict(_items(spark, root, shared=True), as_of_year)
 
 
 def item_context_scores(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Per item: how much it adds to country and language diversity."""
-    return bias.item_context_scores(_items(spark, root), as_of_year)
+    return bias.item_context_scores(_items(spark, root, shared=True), as_of_year)
 
 
 def catalog_diversity_compliance(spark: SparkSession, root: str) -> DataFrame:
@@ -72,14 +76,14 @@ def catalog_diversity_compliance(spark: SparkSession, root: str) -> DataFrame:
 
 def overall_bias_score(spark: SparkSession, root: str) -> DataFrame:
     """Single bias score from genre, country, era and gender parts."""
-    return bias.overall_bias_score(_items(spark, root))
+    return bias.overall_bias_score(_items(spark, root, shared=True))
 
 
 def bias_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Recommendation texts fired by the bias figures."""
-    return bias.bias_recommendations(_items(spark, root))
+    return bias.bias_recommendations(_items(spark, root, shared=True))
 
 
 def audit_lines(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """One audit line per analysis with its first three flags."""
-    return bias.audit_lines(_items(spark, root), as_of_year)
+    return bias.audit_lines(_items(spark, root, shared=True), as_of_year)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinesift.operators import bias, rules
 from cinesift.operators.contract import validate_v11
+from cinesift.session import materialise
 from cinesift.operators.dimensions import with_single_row
 from cinesift.operators.features import EXPORT_FEATURES, assembled_features, export_features
 from cinesift.operators.split import stratified_split
@@ -23,7 +24,7 @@ AS_OF = date(2026, 1, 1)
 def _stages(spark: SparkSession, root: str, as_of: date):
     records = read_table(spark, root, "catalog_records")
     status = sub.submission_status(read_table(spark, root, "raw_submissions"))
-    items = current_items(records, *bias.bias_columns(), "title", "synopsis", "metadata", "ratings")
+    items = materialise(current_items(records, *bias.bias_columns(), "title", "synopsis", "metadata", "ratings"))
     checked = validate_v11(records, as_of)
     verdict = bias.compliance_verdict(items, as_of.year)
     table = assembled_features(items)

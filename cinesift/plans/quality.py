@@ -96,8 +96,7 @@ def record_quality_issues(spark: SparkSession, root: str, as_of: date = AS_OF) -
 
 def item_quality_score(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     """Weighted penalty score, validity and issue counts per record."""
-    r = _records(spark, root)
-    return rules.quality_scores(r, rules.all_issues(r, as_of))
+    return rules.quality_scores(_records(spark, root), as_of)
 
 
 def synopsis_text_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cinesift") -> SparkSession:
@@ -38,3 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return d.rstrip("/")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used when one job runs several analyses over the same derived table (for
+    example the de-duplicated current records): the scan and the shuffle that
+    build it run once, later stages read the written copy, and a lost executor
+    does not send the job back to the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

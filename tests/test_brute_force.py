@@ -152,7 +152,7 @@ def test_pca_matches_numpy(spark):
 def test_item_quality_score_rolls_up_issues(spark, sf001):
     records = spark.read.parquet(f"{sf001}/catalog_records.parquet")
     found = rules.all_issues(records, date(2026, 1, 1))
-    scores = rules.quality_scores(records, found).toPandas().set_index("record_id")
+    scores = rules.quality_scores(records, date(2026, 1, 1)).toPandas().set_index("record_id")
     issues = found.select("record_id", "severity").toPandas()
     penalty = issues.assign(p=issues.severity.map(SEVERITY_PENALTY)).groupby("record_id").p.sum()
     assert len(scores) == records.count()
@@ -161,6 +161,10 @@ def test_item_quality_score_rolls_up_issues(spark, sf001):
         assert math.isclose(row.score, 1 - min(0.5, p / 20), abs_tol=1e-9)
         sev = issues[issues.record_id == rid].severity if rid in penalty.index else []
         assert row.valid == (not any(s in ("error", "critical") for s in sev))
+        assert row.n_warning == sum(1 for s in sev if s == "warning")
+    by_cat = found.groupBy("record_id", "category").count().toPandas()
+    for r in by_cat.itertuples():
+        assert scores.loc[r.record_id].by_category[r.category] == r.count
 
 
 def test_feature_export_round_trip(spark, tmp_path):
