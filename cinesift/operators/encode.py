@@ -20,9 +20,22 @@ def category_index(items: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def fitted_categories(index: DataFrame) -> list[str]:
-    """The fitted category list (one entry per distinct value of the fitted column)."""
-    return [r["value"] for r in index.orderBy("index").select("value").collect()]
+# Most categories a dense one-hot encoding will fit; the list becomes literals in the plan.
+MAX_ONE_HOT_CATEGORIES = 10_000
+
+
+def fitted_categories(index: DataFrame, max_categories: int = MAX_ONE_HOT_CATEGORIES) -> list[str]:
+    """The fitted category list (one entry per distinct value of the fitted column).
+
+    At most ``max_categories + 1`` values reach the driver; a column with more
+    distinct values is refused, since a dense encoding of it would multiply the
+    table by its category count. Such columns keep their sparse form: the
+    dense index from ``category_index`` joined to the items.
+    """
+    values = [r["value"] for r in index.orderBy("index").select("value").limit(max_categories + 1).collect()]
+    if len(values) > max_categories:
+        raise ValueError(f"more than {max_categories} categories: use the sparse category index instead of one-hot columns")
+    return values
 
 
 def one_hot(items: DataFrame, value: Column, categories: list[str]) -> DataFrame:

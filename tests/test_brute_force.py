@@ -185,3 +185,16 @@ def test_feature_export_round_trip(spark, tmp_path):
     assert [float(row[n]) for n in feat.EXPORT_FEATURES] == [float(i) for i in range(len(feat.EXPORT_FEATURES))]
     names = spark.read.json(paths["feature_catalog"]).orderBy("position")
     assert [r.name for r in names.collect()] == list(feat.EXPORT_FEATURES)
+
+
+def test_one_hot_refuses_unbounded_category_lists(spark):
+    from cinesift.operators import encode
+
+    items = spark.createDataFrame([(f"m{i}", f"v{i % 7}") for i in range(30)] + [("m99", None)], "movie_id string, v string")
+    index = encode.category_index(items, F.col("v"))
+    assert encode.fitted_categories(index) == [f"v{i}" for i in range(7)]
+    with pytest.raises(ValueError):
+        encode.fitted_categories(index, max_categories=6)
+    rows = encode.one_hot(items, F.col("v"), encode.fitted_categories(index)).collect()
+    assert len(rows) == 31 * 7
+    assert sum(r.value for r in rows) == 30
