@@ -207,6 +207,47 @@ def transform_robust(long: DataFrame, params: DataFrame) -> DataFrame:
     return _apply(long, params, (F.col("x") - F.col("median")) / F.col("iqr"))
 
 
+# Default scaler per feature-name prefix for group scaling.
+DEFAULT_GROUP_SCALERS = {
+    "text_": "standard",
+    "genre_": "minmax",
+    "runtime_": "standard",
+    "rating_": "standard",
+    "cast_": "robust",
+    "crew_": "robust",
+}
+
+
+def scale_by_prefix(long: DataFrame, group_scalers: dict[str, str] | None = None) -> DataFrame:
+    """(movie_id, feature, value): each feature scaled by the scaler of its name prefix.
+
+    Scalers are fitted per feature column over the rows of ``long``; when
+    several prefixes match, the last one listed wins; features matching no
+    prefix pass through unchanged. Each scaler kind is fitted only over its
+    own features, and the parameter table (one row per feature) is broadcast.
+    """
+    groups = DEFAULT_GROUP_SCALERS if group_scalers is None else group_scalers
+    kind = F.lit(None).cast("string")
+    for prefix, scaler in groups.items():
+        kind = F.when(F.col("feature").startswith(prefix), F.lit(scaler)).otherwise(kind)
+    tagged = long.withColumn("_kind", kind)
+    fits = {
+        "standard": lambda d: fit_standard(d).select("feature", F.col("mean").alias("a"), F.col("sd").alias("b")),
+        "minmax": lambda d: fit_min_max(d).select("feature", F.col("min").alias("a"), (F.col("max") - F.col("min")).alias("b")),
+        "robust": lambda d: fit_robust(d).select("feature", F.col("median").alias("a"), F.col("iqr").alias("b")),
+    }
+    params = None
+    for scaler in sorted(set(groups.values())):
+        p = fits[scaler](tagged.where(F.col("_kind") == scaler)).withColumn("kind", F.lit(scaler))
+        params = p if params is None else params.unionByName(p)
+    if params is None:
+        return long.select("movie_id", "feature", F.col("x").alias("value"))
+    scaled = F.when(F.col("kind").isNull(), F.col("x")).when(
+        (F.col("kind") == "minmax") & (F.col("b") == 0), F.when(F.col("x").isNotNull(), F.lit(0.0))
+    ).otherwise((F.col("x") - F.col("a")) / F.col("b"))
+    return long.join(F.broadcast(params), "feature", "left").select("movie_id", "feature", scaled.alias("value"))
+
+
 def variance_threshold(long: DataFrame, t: float = 0.0) -> DataFrame:
     v = long.groupBy("feature").agg(F.var_pop("x").alias("variance"))
     return v.select("feature", "variance", F.coalesce(F.col("variance") > t, F.lit(False)).alias("kept"))

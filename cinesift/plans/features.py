@@ -66,6 +66,14 @@ def robust_scaler(spark: SparkSession, root: str) -> DataFrame:
     return feat.transform_robust(long, feat.fit_robust(long))
 
 
+def feature_group_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled item features, each scaled by the scaler of its name prefix."""
+    table = feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))
+    names = F.array(*[F.lit(n) for n in feat.EXPORT_FEATURES])
+    long = table.select("movie_id", F.inline(F.arrays_zip(names.alias("feature"), F.col("features").alias("x"))))
+    return feat.scale_by_prefix(long)
+
+
 def variance_threshold(spark: SparkSession, root: str, t: float = 0.0) -> DataFrame:
     """Numeric inputs whose population variance exceeds ``t``."""
     return feat.variance_threshold(_numeric(spark, root), t)

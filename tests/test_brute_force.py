@@ -198,3 +198,34 @@ def test_one_hot_refuses_unbounded_category_lists(spark):
     rows = encode.one_hot(items, F.col("v"), encode.fitted_categories(index)).collect()
     assert len(rows) == 31 * 7
     assert sum(r.value for r in rows) == 30
+
+
+def test_group_scaling_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    names = ["genre_drama", "genre_comedy", "runtime_std", "cast_size", "crew_size", "plain", "cast_const"]
+    rows = []
+    for i in range(40):
+        for n in names:
+            x = None if (i + len(n)) % 11 == 0 else float(rng.integers(0, 9) if n != "cast_const" else 3.0)
+            rows.append((f"m{i}", n, x))
+    long = spark.createDataFrame(rows, "movie_id string, feature string, x double")
+    got = {(r.movie_id, r.feature): r.value for r in feat.scale_by_prefix(long).collect()}
+    pdf = long.toPandas()
+    for n, g in pdf.groupby("feature"):
+        x = g.x.dropna().to_numpy()
+        if n.startswith("genre_"):
+            rng_ = x.max() - x.min()
+            f = (lambda v: 0.0) if rng_ == 0 else (lambda v, lo=x.min(), r=rng_: (v - lo) / r)
+        elif n.startswith("runtime_"):
+            sd = x.std() or 1.0
+            f = lambda v, m=x.mean(), s=sd: (v - m) / s
+        elif n.startswith(("cast_", "crew_")):
+            q1, med, q3 = np.percentile(x, [25, 50, 75])
+            iqr = (q3 - q1) or 1.0
+            f = lambda v, m=med, s=iqr: (v - m) / s
+        else:
+            f = lambda v: v
+        for r in g.itertuples():
+            want = None if r.x is None or np.isnan(r.x) else f(r.x)
+            have = got[(r.movie_id, n)]
+            assert (want is None and have is None) or math.isclose(have, want, abs_tol=1e-9), (n, r.movie_id)
