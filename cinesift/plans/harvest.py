@@ -49,3 +49,18 @@ def strategy_yield(spark: SparkSession, root: str) -> DataFrame:
 def diversity_page_filter(spark: SparkSession, root: str, min_results: int = 10) -> DataFrame:
     """Per page: results adding a new value, topped up to a minimum."""
     return harvest.diversity_page_filter(_hits(spark, root), min_results)
+
+
+def strategy_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Best films of each discovery strategy among the latest film details."""
+    from pyspark.sql import functions as F
+
+    from cinesift.operators.strategies import strategy_candidates as candidates
+    from cinesift.sources.api_records import latest_details
+
+    films = latest_details(
+        read_table(spark, root, "film_details"),
+        ["title", "genres", "origin_country", "release_date", "popularity", "vote_average", "vote_count"],
+    ).select("api_id", "title", F.transform("genres", lambda g: g["id"]).alias("genre_ids"), "origin_country",
+             "release_date", "popularity", "vote_average", "vote_count")
+    return candidates(films)
