@@ -229,3 +229,49 @@ def test_group_scaling_matches_numpy(spark):
             want = None if r.x is None or np.isnan(r.x) else f(r.x)
             have = got[(r.movie_id, n)]
             assert (want is None and have is None) or math.isclose(have, want, abs_tol=1e-9), (n, r.movie_id)
+
+
+CAST_SCHEMA = (
+    "movie_id string, cast array<struct<name string, gender string, birth_year int>>, "
+    "crew array<struct<name string, job string, gender string>>"
+)
+
+
+def _cast_items():
+    # made-up people: mixed-case and padded gender labels, numeric codes, unknown birth years
+    people = [("A", "Female", 1980), ("B", " female ", None), ("C", "Male", 1950), ("D", None, 1999), ("E", "2", 2001)]
+    rows = []
+    for i in range(25):
+        cast = None if i % 9 == 0 else [dict(zip(("name", "gender", "birth_year"), people[(i + k) % 5])) for k in range(i % 6)]
+        crew = [] if i % 4 == 0 else [{"name": f"P{k}", "job": "Director", "gender": people[(i * k) % 5][1]} for k in range(1 + i % 3)]
+        rows.append((f"m{i}", cast, crew))
+    return rows
+
+
+def test_cast_crew_features_match_python(spark):
+    rows = _cast_items()
+    items = spark.createDataFrame(rows, CAST_SCHEMA)
+    got = {r.movie_id: r.asDict() for r in feat.cast_crew_features(items, reference_year=2024).collect()}
+
+    def share(part, whole, default):
+        return len(part) / len(whole) if whole else default
+
+    raw = {}
+    for mid, cast, crew in rows:
+        cast, crew = cast or [], crew or []
+        cg = [m["gender"].strip().lower() for m in cast if m["gender"] is not None]
+        wg = [m["gender"].strip().lower() for m in crew if m["gender"] is not None]
+        ages = [2024 - m["birth_year"] for m in cast if m["birth_year"] is not None]
+        raw[mid] = {
+            "n_cast": float(len(cast)), "n_crew": float(len(crew)),
+            "cast_mean_age": sum(ages) / len(ages) if ages else 35.0,
+            "cast_female_share": share([g for g in cg if g == "female"], cg, 0.5),
+            "cast_age_known": share(ages, cast, 0.0), "cast_gender_known": share(cg, cast, 0.0),
+            "crew_female_share": share([g for g in wg if g == "female"], wg, 0.5),
+            "crew_gender_known": share(wg, crew, 0.0),
+        }
+    for col in feat.CAST_CREW_COLUMNS:
+        xs = np.array([raw[m][col] for m in raw])
+        sd = xs.std() or 1.0
+        for m in raw:
+            assert math.isclose(got[m][col], (raw[m][col] - xs.mean()) / sd, abs_tol=1e-9), (m, col)
