@@ -275,3 +275,30 @@ def test_cast_crew_features_match_python(spark):
         sd = xs.std() or 1.0
         for m in raw:
             assert math.isclose(got[m][col], (raw[m][col] - xs.mean()) / sd, abs_tol=1e-9), (m, col)
+
+
+def test_mutual_info_matches_python(spark):
+    items = _pca_items(spark)
+    got = {r.feature: (r.mi, r.rank, r.kept) for r in feat.mutual_info_k_best(items, k=3, bins=10).collect()}
+    pdf = items.select(feat.rating_band(F.col("ratings.average")).alias("label"), *feat.numeric_columns()).toPandas()
+    pdf = pdf[pdf.label.notna()]
+    mis = {}
+    for col in feat.NUMERIC_FEATURES:
+        x = pdf[col].fillna(0.0).astype(float).to_numpy()
+        s = np.sort(x)
+        # exact quantiles by rank: the smallest value whose rank reaches q * n
+        edges = [s[max(math.ceil(q / 10 * len(s)), 1) - 1] for q in range(1, 10)]
+        bins = np.array([sum(e < v for e in edges) for v in x])
+        labels = pdf.label.to_numpy()
+        n = len(x)
+        mi = 0.0
+        for b in set(bins):
+            for lab in set(labels):
+                nbl = int(((bins == b) & (labels == lab)).sum())
+                if nbl:
+                    mi += nbl / n * math.log(nbl * n / ((bins == b).sum() * (labels == lab).sum()))
+        mis[col] = mi
+    order = sorted(mis, key=lambda c: (-mis[c], c))
+    for rank, col in enumerate(order, 1):
+        assert math.isclose(got[col][0], mis[col], abs_tol=1e-9), col
+        assert got[col][1] == rank and got[col][2] == (rank <= 3)
