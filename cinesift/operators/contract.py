@@ -110,7 +110,9 @@ def v11_errors(as_of: date, extra_fields: list[str]) -> Column:
         _e("ratings:average", ~F.coalesce(r["average"].between(0, 10), F.lit(False))),
         _e("ratings:count", F.coalesce(r["count"] < 0, F.lit(True))),
         _e("ratings:sources", ~F.coalesce(r["tmdb_rating"].between(0, 10), F.lit(True)) | ~F.coalesce(r["imdb_rating"].between(0, 10), F.lit(True))),
-        _e("ratings:distribution", dist > r["count"]),
+        # only a non-empty distribution is checked, and only against a valid count
+        _e("ratings:distribution", (F.size(F.coalesce(r["distribution"], F.create_map().cast("map<string,bigint>"))) > 0)
+           & (r["count"] >= 0) & (dist > r["count"])),
         _e("metadata:runtime", md["runtime"] > 500),
         _e("metadata:language", md["original_language"].isNotNull() & ~md["original_language"].isin(*dom.V11_LANGUAGES)),
         _e("metadata:content_rating", md["content_rating"].isNotNull() & ~md["content_rating"].isin(*dom.CONTENT_RATINGS)),
