@@ -46,8 +46,9 @@ def genre_profile(items: DataFrame) -> DataFrame:
         )
         .withColumn("dimension", F.lit("genre"))
     )
-    stats = dimension_stats(counts).where(F.col("dimension") == "genre")
-    return summary.join(stats, "dimension").select(
+    # one row each: the genre figures ride along as a scalar subquery, not a join
+    stats = dimension_stats(counts).where(F.col("dimension") == "genre").select("shannon", "legacy_gini")
+    return with_single_row(summary, stats).select(
         F.col("n_items").cast("bigint").alias("n_items"),
         F.col("instances").cast("bigint").alias("instances"),
         F.col("unique_genres").cast("bigint").alias("unique_genres"),
