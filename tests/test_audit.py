@@ -29,3 +29,32 @@ def test_audit_lines_roll_up_analyses(spark, data_dir, folder):
         if flags:
             text += " - Issues: " + "; ".join(flags)
         assert row.line == text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommendations_follow_profiles(spark, data_dir, folder):
+    from cinesift.operators.bias import RECOMMENDATION_TEXTS as T
+    from cinesift.plans import profiles
+
+    root = f"{data_dir}/{folder}"
+    (gp,) = profiles.genre_profile(spark, root).collect()
+    (geo,) = profiles.geographic_profile(spark, root).collect()
+    (tp,) = profiles.temporal_profile(spark, root).collect()
+    demo = profiles.demographic_profile(spark, root).where("kind = 'cast' AND attribute = 'gender'").collect()
+    share = {r.value: r.share for r in demo}
+    m, f = share.get("male"), share.get("female")
+    want = []
+    if gp.legacy_gini is not None and gp.legacy_gini > 0.7:
+        want.append(("genre_concentration", T["genre_concentration"]))
+    if gp.rare:
+        want.append(("underrepresented_genres", T["underrepresented_genres"] + ", ".join(list(gp.rare)[:3])))
+    if geo.top_country_share is not None and geo.top_country_share > 0.8:
+        want.append(("geographic", T["geographic"]))
+    if tp.modern_biased:
+        want.append(("temporal", T["temporal"]))
+    if m is not None and f is not None and abs(m - f) > 0.3:
+        want.append(("cast_gender", T["cast_gender"]))
+    if not want:
+        want.append(("none", T["none"]))
+    got = sorted((r.ordinal, r.rule, r.recommendation) for r in bias.bias_recommendations(spark, root).collect())
+    assert got == [(i, rule, text) for i, (rule, text) in enumerate(want, 1)]
