@@ -50,3 +50,27 @@ def test_records_v10_match_python(spark, data_dir, folder):
             (d["origin_country"] or [None])[0] or "US",
         )
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_v11_match_python(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = {
+        r.movie_id: (r.title, r.release_year, tuple(r.genres), len(r.cast), tuple(m.gender for m in r.cast),
+                     len(r.crew), r.metadata.origin_country, r.metadata.budget, r.metadata.revenue, r.ratings["count"])
+        for r in sources.api_detail_to_record_v11(spark, root).collect()
+    }
+    details = _latest([r.asDict(recursive=True) for r in spark.read.parquet(f"{root}/film_details.parquet").collect()])
+    credits = _latest([r.asDict(recursive=True) for r in spark.read.parquet(f"{root}/film_credits.parquet").collect()])
+    want = {}
+    for api_id, d in details.items():
+        c = credits.get(api_id, {})
+        cast, crew = c.get("cast") or [], c.get("crew") or []
+        want[str(api_id)] = (
+            d["title"] or "", _year(d["release_date"]),
+            tuple(g["name"] if g["name"] in dom.STANDARD_GENRES else dom.OTHER_GENRE for g in d["genres"] or []),
+            len(cast), tuple(dom.GENDER_CODES.get(m["gender"], "unknown") if m["gender"] is not None else None for m in cast),
+            len(crew), ((d["origin_country"] or [None])[0] or "US"),
+            d["budget"] if d["budget"] > 0 else None, d["revenue"] if d["revenue"] > 0 else None, d["vote_count"],
+        )
+    assert got == want
