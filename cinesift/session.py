@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,19 +28,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, stream state and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that need durable state fail fast when neither is set rather than
-    falling back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, or else from the context's checkpoint folder. Where
+    neither is set, a session that runs on this machine alone gets a temporary folder; on
+    a cluster that is an error, because the other machines could not read such a folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            d = None
-    if not d:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return d.rstrip("/")
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not found:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cinesift-"))
+        found = context.getCheckpointDir()
+    return found.rstrip("/")
 
 
 def materialise(df: DataFrame) -> DataFrame:
