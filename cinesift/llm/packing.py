@@ -36,7 +36,7 @@ PIECES_PER_TASK = 200_000
 
 
 #: Characters tokenised at a time; their distinct words are merged once.
-CHARS_AT_ONCE = 12_000_000
+CHARS_AT_ONCE = 2_000_000
 #: How the vocabulary cuts text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 

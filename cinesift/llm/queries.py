@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.llm import decontaminate, language, packing, personal_data, quality, secret_scan, simhash, topk, toxicity
+from cinesift.llm.batches import small_batches
 from cinesift.llm.sampling import fold
 from cinesift.llm.spans import count_of, listed
 
@@ -13,6 +14,8 @@ QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name == "documents":
+        small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
