@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesift.operators.dimensions import with_single_row
+
 
 def category_index(items: DataFrame, value: Column) -> DataFrame:
     """(value, index, n): distinct non-null values in code-point order, indexed from 0.
@@ -20,28 +22,14 @@ def category_index(items: DataFrame, value: Column) -> DataFrame:
     )
 
 
-# Most categories a dense one-hot encoding will fit; the list becomes literals in the plan.
-MAX_ONE_HOT_CATEGORIES = 10_000
-
-
-def fitted_categories(index: DataFrame, max_categories: int = MAX_ONE_HOT_CATEGORIES) -> list[str]:
-    """The fitted category list (one entry per distinct value of the fitted column).
+def one_hot(items: DataFrame, value: Column, index: DataFrame) -> DataFrame:
+    """(movie_id, category, value): 1.0 where the item's value equals the category, else 0.0.
 
-    At most ``max_categories + 1`` values reach the driver; a column with more
-    distinct values is refused, since a dense encoding of it would multiply the
-    table by its category count. Such columns keep their sparse form: the
-    dense index from ``category_index`` joined to the items.
+    ``index`` is a ``category_index``. Its values reach the items as one scalar
+    subquery, so there is no join and nothing passes through the driver. A value
+    outside the index gives zeros only.
     """
-    values = [r["value"] for r in index.orderBy("index").select("value").limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"more than {max_categories} categories: use the sparse category index instead of one-hot columns")
-    return values
-
-
-def one_hot(items: DataFrame, value: Column, categories: list[str]) -> DataFrame:
-    """(movie_id, category, value): 1.0 where the item's value equals the category, else 0.0."""
-    v = value
-    cells = F.array(*[F.struct(F.lit(c).alias("category"), F.when(v == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)).alias("value")) for c in categories])
-    if not categories:
-        cells = F.array().cast("array<struct<category:string,value:double>>")
-    return items.select("movie_id", F.explode(cells).alias("c")).select("movie_id", "c.category", "c.value")
+    fitted = index.agg(F.array_sort(F.collect_list("value")).alias("_categories"))
+    cells = with_single_row(items.select("movie_id", value.alias("_value")), fitted)
+    cells = cells.select("movie_id", "_value", F.explode("_categories").alias("category"))
+    return cells.select("movie_id", "category", F.coalesce((F.col("_value") == F.col("category")).cast("double"), F.lit(0.0)).alias("value"))

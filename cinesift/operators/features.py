@@ -332,11 +332,14 @@ def mutual_info_k_best(items: DataFrame, k: int = 5, bins: int = 10) -> DataFram
 def correlation_pairs(items: DataFrame, t: float = 0.9) -> DataFrame:
     """Pairs of numeric features with |Pearson r| above ``t``, strongest first.
 
-    All 28 correlations come from one aggregation pass over the items.
+    All 28 correlations come from one aggregation pass over the items. A column without
+    variation gives no pair.
     """
     wide = items.select(*numeric_columns())
     pairs = [(a, b) for i, a in enumerate(sorted(NUMERIC_FEATURES)) for b in sorted(NUMERIC_FEATURES)[i + 1:]]
-    row = wide.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    both = lambda f, a, b: f(F.when(F.col(b).isNotNull(), F.col(a)))  # over rows that have both values
+    spread = lambda a, b: both(F.stddev_pop, a, b) * both(F.stddev_pop, b, a)
+    row = wide.agg(*[F.try_divide(F.covar_pop(a, b), spread(a, b)).alias(f"{a}__{b}") for a, b in pairs])
     long = row.select(
         F.explode(F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(f"{a}__{b}").alias("r")) for a, b in pairs])).alias("p")
     ).select("p.*")

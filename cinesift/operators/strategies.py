@@ -3,15 +3,12 @@
 The harvester asks the film-metadata service for pages of films under six
 strategies, each a set of predicates (genres required or excluded, origin
 countries, a release-date window) and a sort order. Over a local film table
-the same strategies are plain filters and a per-strategy top-k: each strategy
-is one filtered scan whose ``orderBy(...).limit(k)`` is planned as a
-distributed top-k (every task keeps its best k rows, then one small merge),
-and the six results are tagged and unioned.
+the same strategies are plain filters, all tested in one scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six discovery strategies: name, sort key, and predicates (genre ids, ISO countries, ISO dates).
@@ -25,10 +22,6 @@ DISCOVERY_STRATEGIES = (
     {"name": "documentary_top_rated", "sort_by": "vote_average", "with_genres": [99]},
 )
 
-# Films one strategy can contribute to a harvest: 10 pages of 20 results.
-PER_STRATEGY = 200
-
-
 def strategy_predicate(spec: dict) -> Column:
     """Predicate of one strategy over a film row (genre_ids, origin_country, release_date).
 
@@ -53,27 +46,18 @@ def strategy_predicate(spec: dict) -> Column:
     return cond
 
 
-def strategy_candidates(films: DataFrame, strategies=DISCOVERY_STRATEGIES, per_strategy: int = PER_STRATEGY) -> DataFrame:
-    """(strategy, rank, api_id, title, sort_value): each strategy's best films.
+def strategy_candidates(films: DataFrame, strategies=DISCOVERY_STRATEGIES) -> DataFrame:
+    """(strategy, api_id, title, sort_value): every film that a strategy finds.
 
     ``films`` has one row per film with api_id, title, genre_ids,
     origin_country, release_date, popularity, vote_average and vote_count.
-    Ties on the sort value go to the smaller film id.
+    A higher sort value comes first in a strategy; films without one are left out.
+    All strategies are tested in one pass over the films, without a shuffle.
     """
-    parts = []
+    found = []
     for spec in strategies:
         key = F.col(spec["sort_by"]).cast("double")
-        top = (
-            films.where(strategy_predicate(spec) & key.isNotNull())
-            .select("api_id", "title", key.alias("sort_value"))
-            .orderBy(F.desc("sort_value"), "api_id")
-            .limit(per_strategy)
-            .withColumn("strategy", F.lit(spec["name"]))
-        )
-        parts.append(top)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # at most per_strategy rows per strategy reach this window
-    rank = F.row_number().over(Window.partitionBy("strategy").orderBy(F.desc("sort_value"), "api_id"))
-    return out.select("strategy", rank.cast("int").alias("rank"), "api_id", "title", "sort_value")
+        hit = F.struct(F.lit(spec["name"]).alias("strategy"), key.alias("sort_value"))
+        found.append(F.when(strategy_predicate(spec) & key.isNotNull(), hit))
+    each = films.select("api_id", "title", F.explode(F.array_compact(F.array(*found))).alias("hit"))
+    return each.select("hit.strategy", "api_id", "title", "hit.sort_value")

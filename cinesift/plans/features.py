@@ -88,8 +88,7 @@ def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Content rating one-hot against the fitted category list."""
     items = _items(spark, root, "metadata")
     value = F.col("metadata.content_rating")
-    cats = encode.fitted_categories(encode.category_index(items, value))
-    return encode.one_hot(items, value, cats)
+    return encode.one_hot(items, value, encode.category_index(items, value))
 
 
 def anova_k_best(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

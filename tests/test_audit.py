@@ -25,9 +25,9 @@ def test_audit_lines_roll_up_analyses(spark, data_dir, folder):
         row = lines[name]
         assert row.severity == a.severity
         assert list(row.flags) == flags
-        text = f"{name[: -len('_bias')].upper()} bias analysis: {a.severity} severity"
+        text = f"{name[: -len('_bias')].upper()}: rated {a.severity}"
         if flags:
-            text += " - Issues: " + "; ".join(flags)
+            text += ", because of " + "; ".join(flags)
         assert row.line == text
 
 
@@ -47,7 +47,7 @@ def test_recommendations_follow_profiles(spark, data_dir, folder):
     if gp.legacy_gini is not None and gp.legacy_gini > 0.7:
         want.append(("genre_concentration", T["genre_concentration"]))
     if gp.rare:
-        want.append(("underrepresented_genres", T["underrepresented_genres"] + ", ".join(list(gp.rare)[:3])))
+        want.append(("underrepresented_genres", T["underrepresented_genres"] + ", ".join(gp.rare)))
     if geo.top_country_share is not None and geo.top_country_share > 0.8:
         want.append(("geographic", T["geographic"]))
     if tp.modern_biased:

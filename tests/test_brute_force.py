@@ -187,17 +187,15 @@ def test_feature_export_round_trip(spark, tmp_path):
     assert [r.name for r in names.collect()] == list(feat.EXPORT_FEATURES)
 
 
-def test_one_hot_refuses_unbounded_category_lists(spark):
+@pytest.mark.parametrize("n", [7, 12_000])
+def test_one_hot_covers_every_category(spark, n):
     from cinesift.operators import encode
 
-    items = spark.createDataFrame([(f"m{i}", f"v{i % 7}") for i in range(30)] + [("m99", None)], "movie_id string, v string")
-    index = encode.category_index(items, F.col("v"))
-    assert encode.fitted_categories(index) == [f"v{i}" for i in range(7)]
-    with pytest.raises(ValueError):
-        encode.fitted_categories(index, max_categories=6)
-    rows = encode.one_hot(items, F.col("v"), encode.fitted_categories(index)).collect()
-    assert len(rows) == 31 * 7
-    assert sum(r.value for r in rows) == 30
+    index = encode.category_index(spark.range(n).selectExpr("concat('v', id) v"), F.col("v"))
+    items = spark.createDataFrame([("a", "v3"), ("b", None), ("c", "unseen")], "movie_id string, v string")
+    rows = encode.one_hot(items, F.col("v"), index).collect()
+    assert len(rows) == 3 * n
+    assert [(r.movie_id, r.category) for r in rows if r.value] == [("a", "v3")]
 
 
 def test_group_scaling_matches_numpy(spark):

@@ -45,9 +45,9 @@ def brute_genre_runtime(rec):
         return []
     lo, hi = dom.GENRE_RUNTIME_RANGES[first]
     if rt < lo:
-        return [("runtime_below_genre", "info", f"Runtime shorter than typical for {first} ({lo}-{hi}m)")]
+        return [("runtime_below_genre", "info", f"Runtime is below the usual range for {first} ({lo}-{hi}m)")]
     if rt > hi:
-        return [("runtime_above_genre", "info", f"Runtime longer than typical for {first} ({lo}-{hi}m)")]
+        return [("runtime_above_genre", "info", f"Runtime is above the usual range for {first} ({lo}-{hi}m)")]
     return []
 
 

@@ -69,9 +69,17 @@ def _brute(rows, k):
 def test_strategies_match_python(spark):
     rows = _films()
     films = spark.createDataFrame(rows, SCHEMA)
-    for k in (5, 1000):
-        got = {}
-        for r in strategy_candidates(films, per_strategy=k).collect():
-            got.setdefault(r.strategy, []).append((r.rank, r.api_id))
-        want = _brute(rows, k)
-        assert {s: sorted(v) for s, v in got.items()} == {s: v for s, v in want.items() if v}
+    got = {}
+    for r in strategy_candidates(films).collect():
+        got.setdefault(r.strategy, []).append((-r.sort_value, r.api_id))
+    ranked = {s: [(i, a) for i, (_, a) in enumerate(sorted(v), 1)] for s, v in got.items()}
+    assert ranked == {s: v for s, v in _brute(rows, len(rows)).items() if v}
+
+
+def test_no_strategy_is_cut_short(spark):
+    films = spark.range(3000).selectExpr(
+        "id api_id", "'t' title", "array(16, 18) genre_ids", "array('FR') origin_country", "'1995-01-01' release_date",
+        "1D popularity", "1D vote_average", "1L vote_count",
+    )
+    counts = {r.strategy: r["count"] for r in strategy_candidates(films).groupBy("strategy").count().collect()}
+    assert counts and set(counts.values()) == {3000}
