@@ -79,8 +79,14 @@ V11_LANGUAGES = (
 # Current record contract: content ratings.
 CONTENT_RATINGS = ("G", "PG", "PG-13", "R", "NC-17", "NR", "Unknown")
 
-# Crew jobs kept when mapping detail responses to older-contract records.
-V10_CREW_JOBS = ("Director", "Producer", "Writer", "Screenplay", "Executive Producer")
+# Older record contract: role of a crew job (lower-cased); any other job counts as V10_OTHER_ROLE.
+V10_JOB_ROLES = {
+    "director": "director", "writer": "writer", "screenplay": "writer", "producer": "producer",
+    "executive producer": "producer", "co-producer": "producer", "cinematographer": "cinematographer",
+    "director of photography": "cinematographer", "editor": "editor", "film editor": "editor",
+    "music": "composer", "original music composer": "composer", "composer": "composer",
+}
+V10_OTHER_ROLE = "producer"
 
 # Current record contract: job titles (title-cased) mapped to standard jobs.
 JOB_TITLES = {

@@ -74,7 +74,8 @@ def v11_errors(as_of: date, extra_fields: list[str]) -> Column:
             F.coalesce(F.length(name) < 2, F.lit(True)) | (F.length(name) > 200) | name.rlike(r"^[A-Za-z]+\d+$")
             | name.rlike(r"\p{Cc}") | (F.length(m["character"]) > 200)
             | ~F.coalesce(m["order"], F.lit(0)).between(0, 200)
-            | (m["birth_year"] < 1800) | (m["birth_year"] > as_of.year) | bad_gender(m["gender"])
+            | (m["birth_year"] < 1800) | (m["birth_year"] > as_of.year)
+            | (F.length(m["ethnicity"]) > 100) | (F.length(m["nationality"]) > 100)
         )
 
     def bad_crew(m):
@@ -110,19 +111,28 @@ def v11_errors(as_of: date, extra_fields: list[str]) -> Column:
         _e("ratings:average", ~F.coalesce(r["average"].between(0, 10), F.lit(False))),
         _e("ratings:count", F.coalesce(r["count"] < 0, F.lit(True))),
         _e("ratings:sources", ~F.coalesce(r["tmdb_rating"].between(0, 10), F.lit(True)) | ~F.coalesce(r["imdb_rating"].between(0, 10), F.lit(True))),
+        _e("ratings:source_counts", F.coalesce(r["tmdb_count"] < 0, F.lit(False)) | F.coalesce(r["imdb_count"] < 0, F.lit(False))),
         # only a non-empty distribution is checked, and only against a valid count
         _e("ratings:distribution", (F.size(F.coalesce(r["distribution"], F.create_map().cast("map<string,bigint>"))) > 0)
            & (r["count"] >= 0) & (dist > r["count"])),
         _e("metadata:runtime", md["runtime"] > 500),
         _e("metadata:language", md["original_language"].isNotNull() & ~md["original_language"].isin(*dom.V11_LANGUAGES)),
         _e("metadata:content_rating", md["content_rating"].isNotNull() & ~md["content_rating"].isin(*dom.CONTENT_RATINGS)),
-        _e("metadata:tmdb_id", md["tmdb_id"] < 1),
-        _e("metadata:imdb_id", md["imdb_id"].isNotNull() & ~md["imdb_id"].rlike(r"^tt\d{7,8}$")),
+        _e("metadata:country", ~md["origin_country"].rlike("^[A-Z]{2}$")),
+        _e("metadata:companies", F.size(md["production_companies"]) > 20),
+        _e("metadata:keywords", F.size(md["keywords"]) > 50),
+        _e("metadata:vote_average", ~md["vote_average"].between(0, 10)),
+        _e("metadata:vote_count", md["vote_count"] < 0),
         *[F.lit(f"unknown_field:{f}") for f in extra_fields],
     ]
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def valid_records(records: DataFrame, as_of: date) -> DataFrame:
+    """The records that break no rule."""
+    return records.where(F.size(v11_errors(as_of, unknown_fields(records.schema))) == 0)
+
+
 def validate_v11(records: DataFrame, as_of: date) -> DataFrame:
     """Per record: valid flag, all failed rules, and the first one."""
     errs = v11_errors(as_of, unknown_fields(records.schema))

@@ -43,101 +43,121 @@ def genre_multi_hot(items: DataFrame) -> DataFrame:
     return items.select("movie_id", *[_flag(F.array_contains(g, name)).alias(col) for name, col in zip(GENRE_DOMAIN, GENRE_COLUMNS)])
 
 
-def decade_features(items: DataFrame, keep_missing: bool = False) -> DataFrame:
-    """Era one-hot and standardised decade; items without a year are left
-    out (or kept with nulls when ``keep_missing``)."""
-    base = items.select("movie_id", decade_of(F.col("release_year")).alias("decade"))
-    if not keep_missing:
-        base = base.where(F.col("decade").isNotNull())
-    stats = base.agg(F.avg("decade").alias("_mean"), F.stddev_pop("decade").alias("_sd"))
+def _decade_block(mean: str, sd: str) -> list[Column]:
     d = F.col("decade")
-    known = d.isNotNull()
-    flag = lambda c: F.when(known, _flag(c))
-    return with_single_row(base, stats).select(
-        "movie_id",
+    flag = lambda c: F.when(d.isNotNull(), _flag(c))
+    return [
         flag(d < 1950).alias("era_pre1950"),
         flag((d >= 1950) & (d < 1980)).alias("era_1950_1979"),
         flag((d >= 1980) & (d < 2000)).alias("era_1980_1999"),
         flag(d >= 2000).alias("era_2000_plus"),
-        standardise("decade", "_mean", "_sd").alias("decade_std"),
-    )
+        standardise("decade", mean, sd).alias("decade_std"),
+    ]
+
+
+def decade_features(items: DataFrame) -> DataFrame:
+    """Era one-hot and standardised decade; items without a year are left out."""
+    base = items.select("movie_id", decade_of(F.col("release_year")).alias("decade")).where(F.col("decade").isNotNull())
+    stats = base.agg(F.avg("decade").alias("_mean"), F.stddev_pop("decade").alias("_sd"))
+    return with_single_row(base, stats).select("movie_id", *_decade_block("_mean", "_sd"))
+
+
+def _runtime_inputs() -> list[Column]:
+    r = F.col("metadata.runtime")
+    has = F.coalesce(r != 0, F.lit(False))
+    return [has.alias("has"), F.when(has, r.cast("double")).alias("r")]
+
+
+def _runtime_stats() -> list[Column]:
+    """Median of positive runtimes (120 if none) for items without one, and the mean and
+    deviation after that imputation, from one pass: the figures of the known runtimes are
+    merged with those of the imputed ones, which all equal the median."""
+    fill = F.coalesce(F.median(F.when(F.col("r") > 0, F.col("r"))), F.lit(120.0))
+    n, known = F.count(F.lit(1)), F.count("r")
+    missing = n - known
+    avg, var = F.coalesce(F.avg("r"), F.lit(0.0)), F.coalesce(F.var_pop("r"), F.lit(0.0))
+    mean = F.try_divide(known * avg + missing * fill, n)
+    constant = (F.min("r") == F.max("r")) & ((missing == 0) | (fill == F.max("r")))
+    spread = F.sqrt(F.try_divide(known * (var + (avg - mean) * (avg - mean)) + missing * (fill - mean) * (fill - mean), n))
+    return [fill.alias("_fill"), mean.alias("_m_v"), F.when(constant | (known == 0), 0.0).otherwise(spread).alias("_s_v")]
+
+
+def _runtime_block() -> list[Column]:
+    v = F.coalesce("r", "_fill")
+    return [
+        _flag(F.col("has")).alias("has_runtime"),
+        _flag(v < 90).alias("rt_short"),
+        _flag((v >= 90) & (v < 120)).alias("rt_medium"),
+        _flag((v >= 120) & (v < 180)).alias("rt_long"),
+        _flag(v >= 180).alias("rt_very_long"),
+        F.when(F.col("_s_v") == 0, 0.0).otherwise(F.try_divide(v - F.col("_m_v"), "_s_v")).alias("runtime_std"),
+    ]
 
 
 def runtime_features(items: DataFrame) -> DataFrame:
     """Runtime imputed with the median of positive runtimes (120 if none), binned and standardised."""
-    base = items.select("movie_id", F.col("metadata.runtime").alias("r"))
-    present = F.col("r").isNotNull() & (F.col("r") != 0)
-    fill = base.agg(F.coalesce(F.median(F.when(F.col("r") > 0, F.col("r"))), F.lit(120.0)).alias("_fill"))
-    v = with_single_row(base, fill).select(
-        "movie_id", present.alias("has"), F.when(present, F.col("r").cast("double")).otherwise(F.col("_fill")).alias("v")
-    )
-    stats = v.agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_sd"))
-    x = F.col("v")
-    return with_single_row(v, stats).select(
-        "movie_id",
-        _flag(F.col("has")).alias("has_runtime"),
-        _flag(x < 90).alias("rt_short"),
-        _flag((x >= 90) & (x < 120)).alias("rt_medium"),
-        _flag((x >= 120) & (x < 180)).alias("rt_long"),
-        _flag(x >= 180).alias("rt_very_long"),
-        standardise("v", "_mean", "_sd").alias("runtime_std"),
-    )
+    base = items.select("movie_id", *_runtime_inputs())
+    return with_single_row(base, base.agg(*_runtime_stats())).select("movie_id", *_runtime_block())
 
 
-def rating_features(items: DataFrame) -> DataFrame:
+def _rating_inputs() -> list[Column]:
     a = F.coalesce(F.col("ratings.average"), F.lit(0.0))
-    n = F.greatest(F.coalesce(F.col("ratings.count"), F.lit(0)), F.lit(0))
-    base = items.select("movie_id", a.alias("a"), F.log1p(n).alias("l")).withColumn("p", F.col("a") * F.col("l"))
-    stats = base.agg(*[f(c).alias(f"_{k}_{c}") for c in ("a", "l", "p") for k, f in (("m", F.avg), ("s", F.stddev_pop))])
-    return with_single_row(base, stats).select(
-        "movie_id",
+    logs = F.log1p(F.greatest(F.coalesce(F.col("ratings.count"), F.lit(0)), F.lit(0)))
+    return [a.alias("a"), logs.alias("l"), (a * logs).alias("p")]
+
+
+def _moments(*columns: str) -> list[Column]:
+    """Mean ``_m_<column>`` and population deviation ``_s_<column>`` of each column."""
+    return [f(c).alias(f"_{k}_{c}") for c in columns for k, f in (("m", F.avg), ("s", F.stddev_pop))]
+
+
+def _rating_block() -> list[Column]:
+    return [
         standardise("a", "_m_a", "_s_a").alias("avg_std"),
         standardise("l", "_m_l", "_s_l").alias("logcount_std"),
         standardise("p", "_m_p", "_s_p").alias("product_std"),
         _flag(F.col("a") >= 8).alias("band_high"),
         _flag((F.col("a") >= 6) & (F.col("a") < 8)).alias("band_mid"),
         _flag(F.col("a") < 6).alias("band_low"),
-    )
-
+    ]
 
-CAST_CREW_COLUMNS = (
-    "n_cast", "n_crew", "cast_mean_age", "cast_female_share", "cast_age_known", "cast_gender_known",
-    "crew_female_share", "crew_gender_known",
-)
 
+def rating_features(items: DataFrame) -> DataFrame:
+    """Standardised average, log count and their product, and rating bands."""
+    base = items.select("movie_id", *_rating_inputs())
+    return with_single_row(base, base.agg(*_moments("a", "l", "p"))).select("movie_id", *_rating_block())
 
-def cast_crew_features(items: DataFrame, reference_year: int = 2024) -> DataFrame:
-    """Eight standardised cast/crew features per item.
 
-    Sizes; mean cast age against a fixed reference year (35 when unknown);
-    female shares among members with a gender (0.5 when none); and the shares
-    of members whose age or gender is known (0 for an empty list).
-    """
-    cast = F.coalesce(F.col("cast"), F.array())
-    crew = F.coalesce(F.col("crew"), F.array())
+CAST_CREW_COLUMNS = (
+    "n_cast", "n_crew", "cast_mean_age", "cast_female_share", "cast_known", "crew_mean_age", "crew_female_share", "crew_known",
+)
 
-    def gender(arr):
-        return F.filter(F.transform(arr, lambda m: F.lower(F.trim(m["gender"]))), lambda g: g.isNotNull())
 
-    ages = F.transform(F.filter(cast, lambda m: m["birth_year"].isNotNull()), lambda m: F.lit(reference_year) - m["birth_year"])
-    cg, wg = gender(cast), gender(crew)
+def cast_crew_figures(reference_year: int = 2024) -> dict[str, Column]:
+    """Per item, by name: size of cast and crew, and for each its mean age against a fixed year
+    (35 where no birth year is known), the female share among members with a gender (0.5 where
+    none has one) and the share of members with a birth year or gender. Without members, age
+    and known share are 0."""
+    out = {f"n_{kind}": F.size(F.coalesce(F.col(kind), F.array())).cast("double") for kind in ("cast", "crew")}
+    for kind in ("cast", "crew"):
+        people = F.coalesce(F.col(kind), F.array())
+        born = lambda m: F.coalesce(m["birth_year"] != 0, F.lit(False))
+        sexed = lambda m: F.coalesce(F.trim(m["gender"]) != "", F.lit(False))
+        ages = F.transform(F.filter(people, born), lambda m: F.lit(reference_year) - m["birth_year"])
+        genders = F.transform(F.filter(people, sexed), lambda m: F.lower(F.trim(m["gender"])))
+        share = lambda part, whole, default: F.coalesce(F.try_divide(F.size(part), F.size(whole)), F.lit(default))
+        age = F.coalesce(F.try_divide(F.aggregate(ages, F.lit(0.0), lambda a, x: a + x), F.size(ages)), F.lit(35.0))
+        out[f"{kind}_mean_age"] = F.when(F.size(people) == 0, 0.0).otherwise(age)
+        out[f"{kind}_female_share"] = share(F.filter(genders, lambda g: g == "female"), genders, 0.5)
+        out[f"{kind}_known"] = share(F.filter(people, lambda m: born(m) | sexed(m)), people, 0.0)
+    return out
 
-    def share(part, whole, default):
-        return F.when(F.size(whole) > 0, F.size(part) / F.size(whole)).otherwise(F.lit(default))
 
-    raw = items.select(
-        "movie_id",
-        F.size(cast).cast("double").alias("n_cast"),
-        F.size(crew).cast("double").alias("n_crew"),
-        F.when(F.size(ages) > 0, F.aggregate(ages, F.lit(0.0), lambda a, x: a + x) / F.size(ages)).otherwise(F.lit(35.0)).alias("cast_mean_age"),
-        share(F.filter(cg, lambda g: g == "female"), cg, 0.5).alias("cast_female_share"),
-        share(ages, cast, 0.0).alias("cast_age_known"),
-        share(cg, cast, 0.0).alias("cast_gender_known"),
-        share(F.filter(wg, lambda g: g == "female"), wg, 0.5).alias("crew_female_share"),
-        share(wg, crew, 0.0).alias("crew_gender_known"),
-    )
-    stats = raw.agg(*[f(c).alias(f"_{k}_{c}") for c in CAST_CREW_COLUMNS for k, f in (("m", F.avg), ("s", F.stddev_pop))])
-    return with_single_row(raw, stats).select(
+def cast_crew_features(items: DataFrame, reference_year: int = 2024) -> DataFrame:
+    """The eight cast and crew figures of each item, standardised."""
+    figures = cast_crew_figures(reference_year)
+    raw = items.select("movie_id", *[figures[c].alias(c) for c in CAST_CREW_COLUMNS])
+    return with_single_row(raw, raw.agg(*_moments(*CAST_CREW_COLUMNS))).select(
         "movie_id", *[standardise(c, f"_m_{c}", f"_s_{c}").alias(c) for c in CAST_CREW_COLUMNS]
     )
 
@@ -221,33 +241,42 @@ DEFAULT_GROUP_SCALERS = {
 def scale_by_prefix(long: DataFrame, group_scalers: dict[str, str] | None = None) -> DataFrame:
     """(movie_id, feature, value): each feature scaled by the scaler of its name prefix.
 
-    Scalers are fitted per feature column over the rows of ``long``; when
-    several prefixes match, the last one listed wins; features matching no
-    prefix pass through unchanged. Each scaler kind is fitted only over its
-    own features, and the parameter table (one row per feature) is broadcast.
+    Scalers are fitted per feature column over the rows of ``long``, all in one
+    pass; when several prefixes match, the last one listed wins; features matching
+    no prefix pass through unchanged.
     """
     groups = DEFAULT_GROUP_SCALERS if group_scalers is None else group_scalers
     kind = F.lit(None).cast("string")
     for prefix, scaler in groups.items():
         kind = F.when(F.col("feature").startswith(prefix), F.lit(scaler)).otherwise(kind)
-    tagged = long.withColumn("_kind", kind)
-    fits = {
-        "standard": lambda d: fit_standard(d).select("feature", F.col("mean").alias("a"), F.col("sd").alias("b")),
-        "minmax": lambda d: fit_min_max(d).select("feature", F.col("min").alias("a"), (F.col("max") - F.col("min")).alias("b")),
-        "robust": lambda d: fit_robust(d).select("feature", F.col("median").alias("a"), F.col("iqr").alias("b")),
-    }
-    params = None
-    for scaler in sorted(set(groups.values())):
-        p = fits[scaler](tagged.where(F.col("_kind") == scaler)).withColumn("kind", F.lit(scaler))
-        params = p if params is None else params.unionByName(p)
-    if params is None:
-        return long.select("movie_id", "feature", F.col("x").alias("value"))
-    scaled = F.when(F.col("kind").isNull(), F.col("x")).when(
-        (F.col("kind") == "minmax") & (F.col("b") == 0), F.when(F.col("x").isNotNull(), F.lit(0.0))
-    ).otherwise((F.col("x") - F.col("a")) / F.col("b"))
+    robust = F.percentile(F.when(F.col("kind") == "robust", F.col("x")), [0.25, 0.5, 0.75])
+    fitted = long.withColumn("kind", kind).where(F.col("kind").isNotNull()).groupBy("feature", "kind").agg(
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"), F.min("x").alias("lo"), F.max("x").alias("hi"), robust.alias("q")
+    )
+    choose = lambda standard, minmax, other: (
+        F.when(F.col("kind") == "standard", standard).when(F.col("kind") == "minmax", minmax).otherwise(other)
+    )
+    q = F.col("q")
+    width = choose(F.col("sd"), F.col("hi") - F.col("lo"), q[2] - q[0])
+    params = fitted.select(
+        "feature", "kind", choose(F.col("mean"), F.col("lo"), q[1]).alias("centre"), F.when(width == 0, 1.0).otherwise(width).alias("width")
+    )
+    scaled = F.when(F.col("kind").isNull(), F.col("x")).otherwise((F.col("x") - F.col("centre")) / F.col("width"))
+    # one row of parameters per feature column
     return long.join(F.broadcast(params), "feature", "left").select("movie_id", "feature", scaled.alias("value"))
 
 
+def group_inputs(items: DataFrame) -> DataFrame:
+    """(movie_id, feature, x): unscaled item features, named by the prefixes of their groups."""
+    genres = F.transform(F.coalesce(F.col("genres"), F.array()), lambda g: F.trim(g))
+    figures = {col: _flag(F.array_contains(genres, name)) for name, col in zip(GENRE_DOMAIN, GENRE_COLUMNS)}
+    figures |= {"runtime_minutes": F.col("metadata.runtime"), "rating_average": F.col("ratings.average"), "rating_count": F.col("ratings.count")}
+    figures |= {{"n_cast": "cast_size", "n_crew": "crew_size"}.get(name, name): c for name, c in cast_crew_figures().items()}
+    figures["release_year"] = F.col("release_year")
+    cells = F.array(*[F.struct(F.lit(name).alias("feature"), c.cast("double").alias("x")) for name, c in figures.items()])
+    return items.select("movie_id", F.inline(cells))
+
+
 def variance_threshold(long: DataFrame, t: float = 0.0) -> DataFrame:
     v = long.groupBy("feature").agg(F.var_pop("x").alias("variance"))
     return v.select("feature", "variance", F.coalesce(F.col("variance") > t, F.lit(False)).alias("kept"))
@@ -437,27 +466,28 @@ def feature_catalog(spark, names: tuple[str, ...] = EXPORT_FEATURES) -> DataFram
 def assembled_features(items: DataFrame) -> DataFrame:
     """(movie_id, title, release_year, features): the four feature blocks in order.
 
-    Items are hash-partitioned by movie_id after the current-record
-    aggregation and every block keeps that partitioning, so the joins below
-    need no further shuffle.
+    All fitted figures come from one aggregate, and the features from one projection.
     """
-    g = genre_multi_hot(items)
-    d = decade_features(items, keep_missing=True)
-    r = runtime_features(items)
-    t = rating_features(items)
-    base = items.select("movie_id", F.trim("title").alias("title"), "release_year")
-    j = base.join(g, "movie_id").join(d, "movie_id").join(r, "movie_id").join(t, "movie_id")
-    return j.select("movie_id", "title", "release_year", F.array(*[F.col(c).cast("double") for c in EXPORT_FEATURES]).alias("features"))
-
-
-def export_features(table: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write the feature table as CSV (one column per feature), JSON lines and
-    Parquet, plus the feature name and category table."""
-    out = out_dir.rstrip("/")
-    paths = {k: f"{out}/{k}" for k in ("csv", "json", "parquet", "feature_catalog")}
-    wide = table.select("movie_id", "title", "release_year", *[F.col("features")[i].alias(n) for i, n in enumerate(EXPORT_FEATURES)])
-    wide.write.mode(mode).option("header", True).csv(paths["csv"])
-    table.write.mode(mode).json(paths["json"])
-    table.write.mode(mode).parquet(paths["parquet"])
-    feature_catalog(table.sparkSession).write.mode(mode).json(paths["feature_catalog"])
-    return paths
+    genres = F.transform(F.coalesce(F.col("genres"), F.array()), lambda x: F.trim(x))
+    base = items.select(
+        "movie_id", F.trim("title").alias("title"), "release_year", genres.alias("genres"),
+        decade_of(F.col("release_year")).alias("decade"), *_runtime_inputs(), *_rating_inputs(),
+    )
+    flags = [_flag(F.array_contains("genres", name)).alias(col) for name, col in zip(GENRE_DOMAIN, GENRE_COLUMNS)]
+    wide = with_single_row(base, base.agg(*_moments("decade", "a", "l", "p"), *_runtime_stats())).select(
+        "movie_id", "title", "release_year", *flags, *_decade_block("_m_decade", "_s_decade"), *_runtime_block(), *_rating_block()
+    )
+    return wide.select("movie_id", "title", "release_year", F.array(*[F.col(c).cast("double") for c in EXPORT_FEATURES]).alias("features"))
+
+
+def export_features(table: DataFrame, out_dir: str) -> DataFrame:
+    """Write the feature table below ``out_dir`` as Parquet, CSV (one column per feature) and
+    JSON lines, with a table of feature names and categories; return the Parquet copy."""
+    out, spark = out_dir.rstrip("/"), table.sparkSession
+    table.write.parquet(f"{out}/parquet")
+    written = spark.read.parquet(f"{out}/parquet")
+    wide = written.select("movie_id", "title", "release_year", *[F.col("features")[i].alias(n) for i, n in enumerate(EXPORT_FEATURES)])
+    wide.write.option("header", True).csv(f"{out}/csv")
+    written.write.json(f"{out}/json")
+    feature_catalog(spark).write.json(f"{out}/feature_catalog")
+    return written

@@ -238,7 +238,7 @@ def demographic_profile(items: DataFrame) -> DataFrame:
     values = F.filter(
         F.array(
             attr("gender", F.coalesce(F.lower(F.trim("gender")), F.lit("unknown"))),
-            attr("ethnicity", F.when(F.col("kind") == "cast", F.coalesce(F.trim("ethnicity"), F.lit("unknown")))),
+            attr("ethnicity", F.coalesce(F.trim("ethnicity"), F.lit("unknown"))),
             attr("job", F.when(F.col("kind") == "crew", F.trim("job"))),
             attr("_people", F.lit("")),
         ),

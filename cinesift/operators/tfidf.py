@@ -3,8 +3,7 @@
 Document-frequency limits adapt to the corpus size. Text is cleaned, accents
 are stripped, tokens of two or more word characters are kept, English stop
 words (Spark's built-in list) are removed before one- and two-word terms are
-formed. The vocabulary is the ``max_features`` most frequent terms within the
-document-frequency limits; weights are raw term count times
+formed. The vocabulary is every term within the document-frequency limits; weights are raw term count times
 ln((1 + N) / (1 + df)) + 1, scaled to unit length per item.
 """
 
@@ -22,13 +21,14 @@ from pyspark.sql.types import StringType
 from cinesift.functions.text import clean_text
 
 
-def adaptive_params(n_docs: int) -> dict:
-    """Document-frequency limits and vocabulary size for a corpus of ``n_docs``."""
-    if n_docs < 10:
-        return {"min_df": 1, "max_df": 1.0, "max_features": min(1000, max(n_docs * 100, 1))}
-    if n_docs < 100:
-        return {"min_df": 1, "max_df": 0.95, "max_features": 10000}
-    return {"min_df": 2, "max_df": 0.95, "max_features": 10000}
+# A term in at least this share of the documents is common. With a hundred different terms a
+# document, at most a hundred thousand can be, so their table is small enough to send to every task.
+COMMON_SHARE = 0.001
+
+
+def frequency_limits(n_docs: int) -> tuple[int, float]:
+    """Least number and greatest share of documents a term may occur in, for ``n_docs`` of them."""
+    return (1 if n_docs < 100 else 2), (1.0 if n_docs < 10 else 0.95)
 
 
 @pandas_udf(StringType())
@@ -50,26 +50,30 @@ def with_terms(docs: DataFrame, text: str = "t", out: str = "terms") -> DataFram
     return staged.withColumn(out, F.concat("_kept", "_pairs")).drop("_tok", "_kept", "_pairs")
 
 
-def tfidf(docs: DataFrame, params: dict | None = None, n_docs: int | None = None) -> DataFrame:
-    """(movie_id, term, weight) for documents ``(movie_id, text)``."""
-    if n_docs is None:
-        n_docs = docs.count()
-    p = params or adaptive_params(n_docs)
+def tfidf(docs: DataFrame, min_df: int | None = None, max_df: float | None = None) -> DataFrame:
+    """(movie_id, term, weight) for documents ``(movie_id, text)``.
+
+    ``min_df`` and ``max_df`` bound the number and the share of documents that hold a term; by
+    default they follow from the number of documents (see ``frequency_limits``).
+    """
+    n_docs = docs.count()
+    least, most = frequency_limits(n_docs)
+    least, most = least if min_df is None else min_df, most if max_df is None else max_df
     cleaned = docs.select("movie_id", strip_accents(clean_text(F.col("text"))).alias("t"))
     tf = (
         with_terms(cleaned).select("movie_id", F.explode("terms").alias("term"))
         .groupBy("movie_id", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
-    stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("freq"))
-    max_docs = p["max_df"] * n_docs
-    # a global top-k; the vocabulary has at most max_features rows
     vocab = (
-        stats.where((F.col("df") >= p["min_df"]) & (F.col("df") <= F.lit(max_docs)))
-        .orderBy(F.desc("freq"), "term")
-        .limit(p["max_features"])
-        .select("term", (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1).alias("idf"))
+        tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        .where((F.col("df") >= least) & (F.col("df") <= F.lit(most * n_docs)))
+        .select("term", "df", (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1).alias("idf"))
     )
-    w = tf.join(F.broadcast(vocab), "term").select("movie_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    # common terms are looked up in place; only rare ones, which no task gets many rows of, are shuffled
+    common = F.col("df") >= max(COMMON_SHARE * n_docs, 2)
+    marked = tf.join(F.broadcast(vocab.where(common).select("term", "idf")), "term", "left")
+    rare = marked.where(F.col("idf").isNull()).drop("idf").join(vocab.where(~common).select("term", "idf"), "term")
+    w = marked.where(F.col("idf").isNotNull()).unionByName(rare).select("movie_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("movie_id")))
     return w.select("movie_id", "term", (F.col("w") / norm).alias("weight"))

@@ -12,6 +12,7 @@ from cinesift.operators import bias
 from cinesift.session import materialise
 from cinesift.sources.records import current_items
 from cinesift.sources.tables import read_table
+from cinesift.sources.written import job_folder, save
 
 # Reference year for age and recency rules in the registered jobs.
 AS_OF_YEAR = 2026
@@ -60,13 +61,20 @@ def crew_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compliance_verdict(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """The five analyses' severities combined into one verdict and score."""
-    return bias.compliance_verdict(_items(spark, root, shared=True), as_of_year)
+    """The five analyses' severities combined into one verdict and score.
+
+    Written as a report table, with the context scores of every item beside it.
+    """
+    items, folder = _items(spark, root, shared=True), job_folder(spark, "compliance_verdict", root)
+    found = materialise(bias.analyses(items, as_of_year))
+    save(bias.item_context_scores(items, as_of_year, found), f"{folder}/item_scores")
+    return save(bias.compliance_verdict(items, as_of_year, found), f"{folder}/report")
 
 
 def item_context_scores(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Per item: how much it adds to country and language diversity."""
-    return bias.item_context_scores(_items(spark, root, shared=True), as_of_year)
+    items = _items(spark, root, shared=True)
+    return bias.item_context_scores(items, as_of_year, materialise(bias.analyses(items, as_of_year)))
 
 
 def catalog_diversity_compliance(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ ppl AS (
 per_kind AS (SELECT kind, count(*) AS total FROM ppl GROUP BY kind),
 attrs AS (
   SELECT kind, 'gender' AS attribute, coalesce(lower(trim(gender)), 'unknown') AS value FROM ppl
-  UNION ALL SELECT kind, 'ethnicity', coalesce(trim(ethnicity), 'unknown') FROM ppl WHERE kind = 'cast'
+  UNION ALL SELECT kind, 'ethnicity', coalesce(trim(ethnicity), 'unknown') FROM ppl
   UNION ALL SELECT kind, 'job', trim(job) FROM ppl WHERE kind = 'crew' AND job IS NOT NULL
 ),
 shares AS (

@@ -11,6 +11,7 @@ from cinesift.operators import features as feat
 from cinesift.operators.tfidf import tfidf
 from cinesift.sources.records import current_items
 from cinesift.sources.tables import read_table
+from cinesift.sources.written import job_folder, next_version, save
 
 ITEM_COLUMNS = ("title", "synopsis", "genres", "release_year", "metadata", "ratings", "cast", "crew")
 
@@ -48,30 +49,32 @@ def _numeric(spark: SparkSession, root: str) -> DataFrame:
     return feat.numeric_inputs(_items(spark, root, "metadata", "ratings", "cast", "crew"))
 
 
+def _saved(params: DataFrame, job: str, root: str) -> DataFrame:
+    """Fitted parameters, written so that later data can be scaled with the same ones."""
+    return save(params, f"{job_folder(params.sparkSession, job, root)}/parameters")
+
+
 def standard_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Numeric inputs standardised with fitted mean and population deviation."""
     long = _numeric(spark, root)
-    return feat.transform_standard(long, feat.fit_standard(long))
+    return feat.transform_standard(long, _saved(feat.fit_standard(long), "standard_scaler", root))
 
 
 def min_max_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Numeric inputs rescaled to 0..1 with fitted minimum and maximum."""
     long = _numeric(spark, root)
-    return feat.transform_min_max(long, feat.fit_min_max(long))
+    return feat.transform_min_max(long, _saved(feat.fit_min_max(long), "min_max_scaler", root))
 
 
 def robust_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Numeric inputs centred on the median and scaled by the interquartile range."""
     long = _numeric(spark, root)
-    return feat.transform_robust(long, feat.fit_robust(long))
+    return feat.transform_robust(long, _saved(feat.fit_robust(long), "robust_scaler", root))
 
 
 def feature_group_scaling(spark: SparkSession, root: str) -> DataFrame:
-    """Assembled item features, each scaled by the scaler of its name prefix."""
-    table = feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))
-    names = F.array(*[F.lit(n) for n in feat.EXPORT_FEATURES])
-    long = table.select("movie_id", F.inline(F.arrays_zip(names.alias("feature"), F.col("features").alias("x"))))
-    return feat.scale_by_prefix(long)
+    """Item features, each scaled by the scaler of its name prefix."""
+    return feat.scale_by_prefix(feat.group_inputs(_items(spark, root, "genres", "release_year", "metadata", "ratings", "cast", "crew")))
 
 
 def variance_threshold(spark: SparkSession, root: str, t: float = 0.0) -> DataFrame:
@@ -123,5 +126,6 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_export(spark: SparkSession, root: str) -> DataFrame:
-    """Assembled item feature table (genre, era, runtime and rating blocks)."""
-    return feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))
+    """Item feature table (genre, era, runtime and rating blocks), written in three formats."""
+    table = feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))
+    return feat.export_features(table, next_version(spark, job_folder(spark, "feature_export", root)))

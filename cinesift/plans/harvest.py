@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import harvest
 from cinesift.sources.tables import read_table
+from cinesift.sources.written import job_folder, save
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +33,9 @@ def fetch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_run_merge(spark: SparkSession, root: str, cap: int = 150) -> DataFrame:
-    """Per-run ordered, de-duplicated, capped candidate list of films."""
-    return harvest.discover_run_merge(_hits(spark, root), cap)
+    """Per-run ordered, de-duplicated, capped candidate list of films, written by run."""
+    found = harvest.discover_run_merge(_hits(spark, root), cap).repartition("run_id")
+    return save(found, f"{job_folder(spark, 'discover_run_merge', root)}/candidates", partition_by=("run_id",))
 
 
 def short_page_cutoff(spark: SparkSession, root: str) -> DataFrame:

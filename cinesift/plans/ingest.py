@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.sources import submissions as sub
 from cinesift.sources.tables import read_table
+from cinesift.sources.written import job_folder, next_version
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
@@ -13,8 +14,11 @@ def _status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_submission_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Status, failing field and parsed id/year per distinct landed line."""
-    return sub.ingest_result(read_table(spark, root, "raw_submissions"))
+    """Status, failing field and parsed id/year per distinct landed line.
+
+    Writes typed records, the quarantine and counts per file.
+    """
+    return sub.write_ingest(_status(spark, root), next_version(spark, job_folder(spark, "raw_submission_ingest", root)))
 
 
 def validation_summary(spark: SparkSession, root: str, completeness_min: float = 0.95) -> DataFrame:

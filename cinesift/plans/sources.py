@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from cinesift.sources import api_records as api
 from cinesift.sources import ledger
 from cinesift.sources.tables import read_table
+from cinesift.sources.written import job_folder, save
 
 # Reference time for freshness decisions in the registered jobs.
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def ingest_ledger_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Landed files summarised per source."""
-    return ledger.ledger_summary(read_table(spark, root, "ingest_files"))
+    """Enter the landed files in the ledger and summarise them per source."""
+    files = read_table(spark, root, "ingest_files")
+    ledger.append_ledger(files, f"{job_folder(spark, 'ingest_ledger_summary', root)}/ledger")
+    return ledger.ledger_summary(files)
 
 
 def checksum_verification(spark: SparkSession, root: str) -> DataFrame:
-    """Expected against actual content digest per landed file."""
-    return ledger.checksum_status(read_table(spark, root, "ingest_files"))
+    """Expected against actual content digest per landed file; mismatches go to a quarantine list."""
+    files = read_table(spark, root, "ingest_files")
+    save(ledger.mismatched_files(files), f"{job_folder(spark, 'checksum_verification', root)}/quarantine")
+    return ledger.checksum_status(files)
 
 
 def stale_file_reuse(spark: SparkSession, root: str, as_of: datetime = AS_OF, ttl_hours: float = 24.0) -> DataFrame:
@@ -30,8 +35,8 @@ def stale_file_reuse(spark: SparkSession, root: str, as_of: datetime = AS_OF, tt
 
 
 def latest_details_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current detail row per film: newest fetch wins."""
-    return api.details_current(read_table(spark, root, "film_details"))
+    """Merge film details into the current row per film: the newest fetch wins."""
+    return api.upsert_details(read_table(spark, root, "film_details"), job_folder(spark, "latest_details_upsert", root))
 
 
 def credited_people_demographics(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions import domains as dom
+from cinesift.functions.people import crew_role, gender_label, standard_department, standard_job
+from cinesift.sources.written import newest, save
 
 DETAIL_COLUMNS = ("title", "runtime", "budget", "revenue", "vote_count", "popularity")
 
@@ -34,60 +36,24 @@ def latest_credits(credits: DataFrame) -> DataFrame:
     return latest_by(credits, "api_id", "fetched_at", ["cast", "crew"])
 
 
-def details_current(details: DataFrame) -> DataFrame:
-    """Current detail row per film with fetch count and first fetch time."""
-    return details.groupBy("api_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in ("fetched_at", *DETAIL_COLUMNS)]), F.col("fetched_at")).alias("_r"),
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.min("fetched_at").alias("first_fetched_at"),
-    ).select("api_id", "_r.*", F.col("n_fetches").cast("bigint").alias("n_fetches"), "first_fetched_at")
+def upsert_details(batch: DataFrame, folder: str) -> DataFrame:
+    """Merge a batch of detail rows into the film table kept below ``folder``.
 
-
-def merge_details(current: DataFrame, keys: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of detail rows into the current film table.
-
-    ``keys`` holds every ``(api_id, fetched_at)`` merged so far; fetch counts
-    come from the union of keys, so merging the same batch twice changes
-    nothing. A film's row is replaced only by a newer ``fetched_at``.
-    Returns the new (current, keys) pair.
+    A film's row is replaced only by a newer ``fetched_at``. Fetches are counted from a table
+    of all those merged so far, so merging a batch again changes nothing.
     """
-    all_keys = keys.unionByName(batch.select("api_id", "fetched_at")).dropDuplicates(["api_id", "fetched_at"])
-    counts = all_keys.groupBy("api_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_fetches"), F.min("fetched_at").alias("first_fetched_at")
-    )
-    rows = current.select("api_id", "fetched_at", *DETAIL_COLUMNS).unionByName(
-        batch.select("api_id", "fetched_at", *DETAIL_COLUMNS)
-    )
-    newest = latest_by(rows, "api_id", "fetched_at", list(DETAIL_COLUMNS))
-    return newest.join(counts, "api_id").select("api_id", "fetched_at", *DETAIL_COLUMNS, "n_fetches", "first_fetched_at"), all_keys
-
-
-def upsert_details(spark, batch: DataFrame, target: str) -> DataFrame:
-    """Upsert a batch into the film table stored under ``target``.
-
-    The table is kept as versioned snapshots (``target/current`` and
-    ``target/keys`` partitioned by ``version``); a run reads the newest
-    version and appends the next one, so readers never see a half-written
-    table and a rerun on the same input writes an identical snapshot.
-    """
-    cur_path, key_path = f"{target.rstrip('/')}/current", f"{target.rstrip('/')}/keys"
-    try:
-        stored = spark.read.parquet(cur_path)
-        version = stored.agg(F.max("version")).first()[0]
-    except Exception:
-        stored, version = None, None
-    if version is None:
-        new_cur = details_current(batch)
-        new_keys = batch.select("api_id", "fetched_at").dropDuplicates(["api_id", "fetched_at"])
-        version = 0
-    else:
-        cur = stored.where(F.col("version") == version).drop("version")
-        keys = spark.read.parquet(key_path).where(F.col("version") == version).drop("version")
-        new_cur, new_keys = merge_details(cur, keys, batch)
-        version += 1
-    new_cur.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(cur_path)
-    new_keys.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(key_path)
-    return spark.read.parquet(cur_path).where(F.col("version") == version).drop("version")
+    spark = batch.sparkSession
+    rows = batch.select("api_id", "fetched_at", *DETAIL_COLUMNS)
+    fetches = batch.groupBy("api_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    stored, known = newest(spark, f"{folder}/films"), newest(spark, f"{folder}/fetches")
+    if stored is not None:
+        rows = rows.unionByName(stored.select(rows.columns))
+    if known is not None:
+        fetches = fetches.unionByName(known).groupBy("api_id", "fetched_at").agg(F.max("n").alias("n"))
+    fetches = save(fetches, f"{folder}/fetches")
+    counts = fetches.groupBy("api_id").agg(F.sum("n").alias("n_fetches"), F.min("fetched_at").alias("first_fetched_at"))
+    films = latest_by(rows, "api_id", "fetched_at", list(DETAIL_COLUMNS)).join(counts, "api_id")
+    return save(films.select("api_id", "fetched_at", *DETAIL_COLUMNS, "n_fetches", "first_fetched_at"), f"{folder}/films")
 
 
 def year_of(date_str: Column) -> Column:
@@ -102,7 +68,7 @@ def _genre_names(genres: Column, known: DataFrame | None = None) -> Column:
 def to_record_v10(details: DataFrame, credits: DataFrame) -> DataFrame:
     """Older-contract records from the latest detail and credit responses.
 
-    Cast is the first 20 credited; crew keeps five key jobs; the country is
+    Everyone credited is kept, with a role: actors, and crew by their job. The country is
     the first origin country (default US). Only records with a title, a
     synopsis longer than 50 characters, a year and at least one genre stay.
     """
@@ -110,21 +76,23 @@ def to_record_v10(details: DataFrame, credits: DataFrame) -> DataFrame:
     c = latest_credits(credits).drop("fetched_at")
     j = d.join(c, "api_id", "left")
     cast = F.transform(
-        F.slice(F.coalesce(F.col("cast"), F.array()), 1, 20),
+        F.coalesce(F.col("cast"), F.array()),
         lambda p: F.struct(
             F.coalesce(p["name"], F.lit("")).alias("name"),
             F.coalesce(p["character"], F.lit("")).alias("character"),
             F.coalesce(p["order"], F.lit(999)).alias("order"),
-            p["gender"].alias("gender"),
+            F.lit("actor").alias("role"),
+            gender_label(p["gender"]).alias("gender"),
         ),
     )
     crew = F.transform(
-        F.filter(F.coalesce(F.col("crew"), F.array()), lambda p: p["job"].isin(*dom.V10_CREW_JOBS)),
+        F.coalesce(F.col("crew"), F.array()),
         lambda p: F.struct(
             F.coalesce(p["name"], F.lit("")).alias("name"),
             p["job"].alias("job"),
             F.coalesce(p["department"], F.lit("")).alias("department"),
-            p["gender"].alias("gender"),
+            crew_role(p["job"]).alias("role"),
+            gender_label(p["gender"]).alias("gender"),
         ),
     )
     rec = j.select(
@@ -156,16 +124,6 @@ def to_record_v10(details: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def _map_lookup(mapping: dict[str, str]) -> Column:
-    return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-
-
-def gender_label(code: Column) -> Column:
-    """Service gender code to label; null stays null, unknown codes become 'unknown'."""
-    m = F.create_map(*[x for k, v in dom.GENDER_CODES.items() for x in (F.lit(k), F.lit(v))])
-    return F.when(code.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(F.try_element_at(m, code), F.lit("unknown")))
-
-
 def language_code(c: Column) -> Column:
     lc = F.lower(c)
     return F.when(lc.isin(*dom.V11_LANGUAGES), lc).otherwise(F.lit("other"))
@@ -206,8 +164,8 @@ def to_record_v11(details: DataFrame, credits: DataFrame, on_missing_year: int |
         F.coalesce(F.col("crew"), F.array()),
         lambda p: F.struct(
             F.coalesce(p["name"], F.lit("")).alias("name"),
-            F.coalesce(p["job"], F.lit("")).alias("job"),
-            F.coalesce(p["department"], F.lit("")).alias("department"),
+            F.coalesce(standard_job(p["job"]), F.lit("")).alias("job"),
+            standard_department(p["department"]).alias("department"),
             p["person_id"].alias("person_id"),
             gender_label(p["gender"]).alias("gender"),
             p["popularity"].alias("popularity"),

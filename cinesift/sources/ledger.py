@@ -8,12 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.sources.written import folder_names, next_version
+
 LEDGER_COLUMNS = ("source", "path", "size_bytes", "modified_at", "action", "attribution", "license_url")
 
 
-def append_ledger(files: DataFrame, ledger_path: str) -> None:
-    """Append ledger entries (source, path, size, time, action, attribution, licence)."""
-    files.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
+def append_ledger(files: DataFrame, folder: str) -> None:
+    """Append the entries (source, path, size, time, action, attribution, licence) that the
+    ledger kept in ``folder`` does not hold yet."""
+    entries, spark = files.select(*LEDGER_COLUMNS), files.sparkSession
+    if folder_names(spark, folder):
+        entries = entries.subtract(spark.read.schema(entries.schema).parquet(folder))
+    else:
+        entries = entries.distinct()
+    entries.write.parquet(next_version(spark, folder))
 
 
 def ledger_summary(files: DataFrame) -> DataFrame:

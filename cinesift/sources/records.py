@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.sources.written import newest, save
+
 
 def movie_key(col: str = "movie_id") -> Column:
     return F.trim(F.col(col))
@@ -42,30 +44,31 @@ def current_items(records: DataFrame, *cols: str | Column) -> DataFrame:
     )
 
 
-def record_upsert(records: DataFrame) -> DataFrame:
-    """Winner per trimmed movie id plus version count and sorted sources."""
-    return (
-        records.where(has_key())
-        .select(
-            movie_key().alias("movie_id"),
-            F.struct("submitted_at", "record_id", "source").alias("_w"),
-            "source",
-        )
+VERSION = ("movie_id", "record_id", "submitted_at", "source")
+
+
+def upsert_records(batch: DataFrame, folder: str) -> DataFrame:
+    """Merge a batch of records into the table of current records kept below ``folder``.
+
+    The table has the winner per trimmed movie id, its number of versions and their sources.
+    It is derived from a table of all versions merged so far, so merging a batch again changes
+    nothing, and late rows with an older submission time lose.
+    """
+    versions = batch.where(has_key()).select(movie_key().alias("movie_id"), *VERSION[1:]).groupBy(*VERSION).agg(F.count(F.lit(1)).alias("n"))
+    known = newest(batch.sparkSession, f"{folder}/versions")
+    if known is not None:
+        versions = versions.unionByName(known).groupBy(*VERSION).agg(F.max("n").alias("n"))
+    winners = (
+        save(versions, f"{folder}/versions")
         .groupBy("movie_id")
         .agg(
-            F.max("_w").alias("_w"),
-            F.count(F.lit(1)).alias("n_versions"),
+            F.max(F.struct("submitted_at", "record_id", "source")).alias("_w"),
+            F.sum("n").alias("n_versions"),
             F.array_sort(F.collect_set("source")).alias("sources"),
         )
-        .select(
-            "movie_id",
-            F.col("_w.record_id").alias("record_id"),
-            F.col("_w.source").alias("source"),
-            F.col("_w.submitted_at").alias("submitted_at"),
-            "n_versions",
-            "sources",
-        )
+        .select("movie_id", "_w.record_id", "_w.source", "_w.submitted_at", "n_versions", "sources")
     )
+    return save(winners, f"{folder}/current")
 
 
 def keyless_records(records: DataFrame) -> DataFrame:
@@ -73,38 +76,6 @@ def keyless_records(records: DataFrame) -> DataFrame:
     return records.where(~has_key() | F.col("movie_id").isNull())
 
 
-def merge_current(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch into an existing current-record table.
-
-    Both sides hold one row per movie id in the shape of ``record_upsert``.
-    The later ``(submitted_at, record_id)`` wins; version counts and source
-    sets combine only for record ids not seen before, so re-merging the same
-    batch leaves the table unchanged.
-    """
-    same = existing.alias("e").join(batch.alias("b"), "movie_id", "full_outer")
-    e_w = F.struct(F.col("e.submitted_at"), F.col("e.record_id"), F.col("e.source"))
-    b_w = F.struct(F.col("b.submitted_at"), F.col("b.record_id"), F.col("b.source"))
-    w = F.greatest(e_w, b_w)
-    replay = F.col("e.record_id").eqNullSafe(F.col("b.record_id"))
-    return same.select(
-        "movie_id",
-        w["record_id"].alias("record_id"),
-        w["source"].alias("source"),
-        w["submitted_at"].alias("submitted_at"),
-        F.when(replay, F.col("e.n_versions"))
-        .otherwise(F.coalesce(F.col("e.n_versions"), F.lit(0)) + F.coalesce(F.col("b.n_versions"), F.lit(0)))
-        .alias("n_versions"),
-        F.array_sort(
-            F.array_distinct(
-                F.concat(
-                    F.coalesce(F.col("e.sources"), F.array().cast("array<string>")),
-                    F.coalesce(F.col("b.sources"), F.array().cast("array<string>")),
-                )
-            )
-        ).alias("sources"),
-    )
-
-
 def collection_assertions(records: DataFrame) -> DataFrame:
     """Size, id uniqueness and sources of a record collection, as one row."""
     per_id = (

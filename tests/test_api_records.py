@@ -30,7 +30,7 @@ def test_records_v10_match_python(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     got = {
         r.movie_id: (r.title, r.synopsis, r.release_year, tuple(r.genres), None if r.cast is None else len(r.cast),
-                     None if r.crew is None else tuple(m.job for m in r.crew), r.metadata.country)
+                     None if r.crew is None else tuple((m.job, m.role) for m in r.crew), r.metadata.country)
         for r in sources.api_detail_to_record_v10(spark, root).collect()
     }
     details = _latest([r.asDict(recursive=True) for r in spark.read.parquet(f"{root}/film_details.parquet").collect()])
@@ -45,8 +45,8 @@ def test_records_v10_match_python(spark, data_dir, folder):
         cast = c.get("cast")
         crew = c.get("crew")
         want[str(api_id)] = (
-            title, syn, year, genres, None if cast is None else min(len(cast), 20),
-            None if crew is None else tuple(m["job"] for m in crew if m["job"] in dom.V10_CREW_JOBS),
+            title, syn, year, genres, None if cast is None else len(cast),
+            None if crew is None else tuple((m["job"], dom.V10_JOB_ROLES.get((m["job"] or "").lower(), "producer")) for m in crew),
             (d["origin_country"] or [None])[0] or "US",
         )
     assert got == want

@@ -47,12 +47,9 @@ def brute_tfidf(cleaned: dict[str, str], n_docs: int) -> dict[tuple[str, str], f
         kept = [t for t in toks if t not in stops]
         per_doc[mid] = Counter(kept + [f"{a} {b}" for a, b in zip(kept, kept[1:])])
     assert n_docs < 10
-    min_df, max_df, max_features = 1, 1.0, min(1000, max(n_docs * 100, 1))
+    min_df, max_df = 1, 1.0
     df = Counter(t for c in per_doc.values() for t in c)
-    freq = Counter()
-    for c in per_doc.values():
-        freq.update(c)
-    vocab = sorted((t for t in df if min_df <= df[t] <= max_df * n_docs), key=lambda t: (-freq[t], t))[:max_features]
+    vocab = [t for t in df if min_df <= df[t] <= max_df * n_docs]
     idf = {t: math.log((1 + n_docs) / (1 + df[t])) + 1 for t in vocab}
     out = {}
     for mid, c in per_doc.items():
@@ -173,7 +170,8 @@ def test_feature_export_round_trip(spark, tmp_path):
          ("m2", None, None, [0.0] * len(feat.EXPORT_FEATURES))],
         "movie_id string, title string, release_year int, features array<double>",
     )
-    paths = feat.export_features(table, str(tmp_path / "export"))
+    paths = {kind: str(tmp_path / "export" / kind) for kind in ("parquet", "csv", "json", "feature_catalog")}
+    feat.export_features(table, str(tmp_path / "export"))
     want = sorted(tuple(r) for r in table.collect())
     back = spark.read.parquet(paths["parquet"]).select(*table.columns)
     assert sorted(tuple(r) for r in back.collect()) == want
@@ -231,7 +229,7 @@ def test_group_scaling_matches_numpy(spark):
 
 CAST_SCHEMA = (
     "movie_id string, cast array<struct<name string, gender string, birth_year int>>, "
-    "crew array<struct<name string, job string, gender string>>"
+    "crew array<struct<name string, job string, gender string, birth_year int>>"
 )
 
 
@@ -241,7 +239,7 @@ def _cast_items():
     rows = []
     for i in range(25):
         cast = None if i % 9 == 0 else [dict(zip(("name", "gender", "birth_year"), people[(i + k) % 5])) for k in range(i % 6)]
-        crew = [] if i % 4 == 0 else [{"name": f"P{k}", "job": "Director", "gender": people[(i * k) % 5][1]} for k in range(1 + i % 3)]
+        crew = [] if i % 4 == 0 else [{"name": f"P{k}", "job": "Director", "gender": people[(i * k) % 5][1], "birth_year": people[(i + k) % 5][2]} for k in range(1 + i % 3)]
         rows.append((f"m{i}", cast, crew))
     return rows
 
@@ -257,17 +255,14 @@ def test_cast_crew_features_match_python(spark):
     raw = {}
     for mid, cast, crew in rows:
         cast, crew = cast or [], crew or []
-        cg = [m["gender"].strip().lower() for m in cast if m["gender"] is not None]
-        wg = [m["gender"].strip().lower() for m in crew if m["gender"] is not None]
-        ages = [2024 - m["birth_year"] for m in cast if m["birth_year"] is not None]
-        raw[mid] = {
-            "n_cast": float(len(cast)), "n_crew": float(len(crew)),
-            "cast_mean_age": sum(ages) / len(ages) if ages else 35.0,
-            "cast_female_share": share([g for g in cg if g == "female"], cg, 0.5),
-            "cast_age_known": share(ages, cast, 0.0), "cast_gender_known": share(cg, cast, 0.0),
-            "crew_female_share": share([g for g in wg if g == "female"], wg, 0.5),
-            "crew_gender_known": share(wg, crew, 0.0),
-        }
+        raw[mid] = {"n_cast": float(len(cast)), "n_crew": float(len(crew))}
+        for kind, members in (("cast", cast), ("crew", crew)):
+            genders = [m["gender"].strip().lower() for m in members if m["gender"] is not None]
+            ages = [2024 - m["birth_year"] for m in members if m["birth_year"] is not None]
+            known = [m for m in members if m["gender"] is not None or m["birth_year"] is not None]
+            raw[mid][f"{kind}_mean_age"] = 0.0 if not members else sum(ages) / len(ages) if ages else 35.0
+            raw[mid][f"{kind}_female_share"] = share([g for g in genders if g == "female"], genders, 0.5)
+            raw[mid][f"{kind}_known"] = share(known, members, 0.0)
     for col in feat.CAST_CREW_COLUMNS:
         xs = np.array([raw[m][col] for m in raw])
         sd = xs.std() or 1.0

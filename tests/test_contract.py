@@ -18,8 +18,12 @@ EDITS = {
         F.col("ratings").withField("count", F.lit(3).cast("bigint")).withField("distribution", F.create_map(F.lit("8"), F.lit(5).cast("bigint"))),
     ),
     "metadata:runtime": lambda df: df.withColumn("metadata", F.col("metadata").withField("runtime", F.lit(1000))),
-    "metadata:tmdb_id": lambda df: df.withColumn("metadata", F.col("metadata").withField("tmdb_id", F.lit(0).cast("bigint"))),
-    "metadata:imdb_id": lambda df: df.withColumn("metadata", F.col("metadata").withField("imdb_id", F.lit("nm1234567"))),
+    "metadata:country": lambda df: df.withColumn("metadata", F.col("metadata").withField("origin_country", F.lit("usa"))),
+    "metadata:companies": lambda df: df.withColumn("metadata", F.col("metadata").withField("production_companies", F.array_repeat(F.lit("A"), 21))),
+    "metadata:keywords": lambda df: df.withColumn("metadata", F.col("metadata").withField("keywords", F.array_repeat(F.lit("a"), 51))),
+    "metadata:vote_average": lambda df: df.withColumn("metadata", F.col("metadata").withField("vote_average", F.lit(10.5))),
+    "metadata:vote_count": lambda df: df.withColumn("metadata", F.col("metadata").withField("vote_count", F.lit(-1).cast("bigint"))),
+    "ratings:source_counts": lambda df: df.withColumn("ratings", F.col("ratings").withField("tmdb_count", F.lit(-1).cast("bigint"))),
     "unknown_field:mood": lambda df: df.withColumn("mood", F.lit("sunny")),
 }
 
@@ -45,3 +49,10 @@ def test_single_broken_rule_rejects(spark, valid_record, rule):
 def test_valid_record_stays_valid(valid_record):
     row = validate_v11(valid_record, AS_OF).collect()
     assert all(r.valid and r.errors == [] and r.first_error is None for r in row)
+
+
+def test_cast_gender_and_foreign_ids_are_free(valid_record):
+    free = valid_record.withColumn("cast", F.transform("cast", lambda m: m.withField("gender", F.lit("Woman")))).withColumn(
+        "metadata", F.col("metadata").withField("tmdb_id", F.lit(0).cast("bigint")).withField("imdb_id", F.lit("nm1234567"))
+    )
+    assert all(r.valid for r in validate_v11(free, AS_OF).collect())

@@ -19,9 +19,11 @@ def test_prep_outputs_match_report(spark, data_dir, tmp_path):
     test = read.parquet(f"{out}/features/test/parquet")
     assert train.count() == report.train and test.count() == report.test
     assert train.join(test, "movie_id").count() == 0
-    assert report.train + report.test == report.items
+    assert report.train + report.test == report.items <= report.valid_records
+    valid = {r.movie_id for r in validation.where("valid").collect()}
+    assert {r.movie_id for r in train.union(test).collect()} <= valid
     assert read.option("header", True).csv(f"{out}/features/test/csv").count() == report.test
     assert read.json(f"{out}/features/train/feature_catalog").count() == len(EXPORT_FEATURES)
     (verdict,) = read.parquet(f"{out}/compliance").where("analysis = 'overall'").collect()
     assert verdict.severity == report.compliance
-    assert read.json(f"{out}/report").count() == 1
+    assert read.parquet(f"{out}/report").count() == 1
