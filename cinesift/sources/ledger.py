@@ -18,7 +18,7 @@ def append_ledger(files: DataFrame, folder: str) -> None:
     ledger kept in ``folder`` does not hold yet."""
     entries, spark = files.select(*LEDGER_COLUMNS), files.sparkSession
     if folder_names(spark, folder):
-        entries = entries.subtract(spark.read.schema(entries.schema).parquet(folder))
+        entries = entries.subtract(spark.read.schema(entries.schema).parquet(folder).drop("version"))
     else:
         entries = entries.distinct()
     entries.write.parquet(next_version(spark, folder))
