@@ -2,8 +2,10 @@
 
 A worklist starts with the text itself. Each layer is scanned, and whatever in it can be
 decoded (percent escapes, Unicode escapes, base64, compressed bytes) becomes a further
-layer, until nothing new appears. Layers seen before are skipped, so data that decodes to
-itself ends. What is found in a layer is reported where its encoded form stands in the text.
+layer, until nothing new appears. A layer is skipped only if the same content came from the
+same place before, so data that decodes to itself ends, and every copy of an encoded
+credential is found. What is found in a layer is reported where its encoded form stands in
+the text.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import bz2
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -117,6 +119,24 @@ def _inner(text: str) -> Iterator[tuple[str, Place]]:
             yield inner, lambda a, b, span=m.span(): span
 
 
+class _Cover:
+    """Spans of one kind, kept by start without those inside others."""
+
+    def __init__(self) -> None:
+        self.starts, self.ends = [], []
+
+    def holds(self, start: int, end: int) -> bool:
+        i = bisect_right(self.starts, start)
+        return i > 0 and self.ends[i - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        if not self.holds(start, end):
+            i = j = bisect_left(self.starts, start)
+            while j < len(self.ends) and self.ends[j] <= end:
+                j += 1
+            self.starts[i:j], self.ends[i:j] = [start], [end]
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     """All credentials of a text: kind, start, end and depth (0: in the clear).
 
@@ -124,18 +144,22 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     was found before covers it.
     """
     found: list[tuple[str, int, int, int]] = []
-    todo, seen, depth = [(text, lambda a, b: (a, b))], {text}, 0
+    cover = {kind: _Cover() for kind in KINDS}
+    todo, seen, depth = {text: [lambda a, b: (a, b)]}, {(text, 0, len(text))}, 0
     while todo:
-        below = []
-        for layer, place in todo:
+        below: dict[str, list[Place]] = {}
+        for layer, places in todo.items():
             for kind, a, b in scan(layer):
-                start, end = place(a, b)
-                if not depth or not any(k == kind and s <= start and end <= e for k, s, e, _ in found):
-                    found.append((kind, start, end, depth))
+                for start, end in (place(a, b) for place in places):
+                    if not depth or not cover[kind].holds(start, end):
+                        found.append((kind, start, end, depth))
+                        cover[kind].add(start, end)
             for inner, within in _inner(layer):
-                if inner not in seen:
-                    seen.add(inner)
-                    below.append((inner, lambda a, b, outer=place, within=within: outer(*within(a, b))))
+                for outer in places if inner else ():
+                    key = (inner, *outer(*within(0, len(inner))))
+                    if key not in seen:
+                        seen.add(key)
+                        below.setdefault(inner, []).append(lambda a, b, outer=outer, within=within: outer(*within(a, b)))
         todo, depth = below, depth + 1
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

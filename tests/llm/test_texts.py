@@ -64,6 +64,17 @@ def test_secrets_below_layers_of_encoding():
     assert secret_scan.find_secrets("") == [] and secret_scan.find_secrets("%" * 100_000) == []
 
 
+def test_every_copy_of_an_encoded_secret_is_found(make_docs):
+    line = f"key {base64.b64encode(SECRET.encode()).decode()} end\n"
+    found = secret_scan.find_secrets(line * 20_000)
+    assert [x[1] for x in found] == [4 + i * len(line) for i in range(20_000)]
+    twice = make_docs([line * 2]).select(secret_scan.mask_secrets(F.col("text")).alias("t")).first().t
+    assert twice == "key [SECRET] end\n" * 2
+    # escapes of both sorts, nested: few layers, though many orders lead to them
+    nested = "%" + "25" * 10 + "41 \\" + "u005c" * 10 + "u0041 "
+    assert len(secret_scan.find_secrets(nested + line * 2)) == 2
+
+
 def test_fixed_rules_equal_plain_patterns():
     rng, pieces = random.Random(2), ["a", "1", "4111111111111111", ".", "@", "+", " ", "-", "(", "b.c", "255", "%", "AKIA", "token", "=", '"', "abcdef", "0123456789abcdef"]
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
