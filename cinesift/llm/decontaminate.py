@@ -44,15 +44,8 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
     return each.groupBy("words", "n", "anchor", "offset").agg(F.collect_set("item").alias("items"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Per document, the words inside benchmark windows and the items those come from.
-
-    Takes doc_id and text of ``docs``, item_id and text of ``benchmark``; other columns
-    are ignored. Returns doc_id, n_words, n_hit and items (sorted ids as strings), one row
-    per input row. Null and blank texts have no words and no hits. Repeated rows get the
-    same figures, also where doc_id is null. Items without an id still mark words. An
-    empty benchmark leaves all documents clean.
-    """
+def _marked(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """The result of ``contamination`` with the hash of each row's text as key."""
     windows = benchmark_windows(benchmark, size)
     # every document also ends in an empty word, which matches this row: so clean ones stay
     end = windows.sparkSession.range(1).selectExpr("'' words", "0 n", "'' anchor", "0 offset", "array('') items")
@@ -86,6 +79,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     )
     return found.select(
         "doc_id",
+        "key",
         F.col("n_words").cast("long"),
         covered.alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
@@ -93,11 +87,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     ).drop("copy")
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Per document, the words inside benchmark windows and the items those come from.
+
+    Takes doc_id and text of ``docs``, item_id and text of ``benchmark``; other columns
+    are ignored. Returns doc_id, n_words, n_hit and items (sorted ids as strings), one row
+    per input row. Null and blank texts have no words and no hits. Repeated rows get the
+    same figures, also where doc_id is null. Items without an id still mark words. An
+    empty benchmark leaves all documents clean.
+    """
+    return _marked(docs, benchmark, size).drop("key")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents without any benchmark window, all columns kept.
 
-    Rows that share a doc_id go or stay together; rows without one are all kept or all
-    dropped in the same way.
+    Every row is judged by its own text, also where rows share a doc_id or have none.
     """
-    hit = contamination(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit.hit_id), "left_anti")
+    hit = _marked(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("key").alias("hit_key"))
+    same = docs.doc_id.eqNullSafe(hit.hit_id) & (F.xxhash64(docs.text) == hit.hit_key)
+    return docs.join(hit.distinct(), same, "left_anti")

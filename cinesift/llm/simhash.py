@@ -224,12 +224,19 @@ def fingerprint_text(fp: Column) -> Column:
 
 
 def keep_representatives(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, all columns kept.
+    """One row of each near-duplicate group, all columns kept.
 
-    Rows that repeat a doc_id count as one document, of which one row stays; rows
-    without a doc_id cannot be told apart and all stay.
+    It is the one with the smallest doc_id. Rows without a doc_id are grouped like any
+    other and stay only where no row of their group has one. Rows that share a doc_id
+    are told apart by their texts.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    text_hash = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("key"))
+    rows = docs.select(row.alias("row"), fingerprint(F.col("text"), shingle).alias("fp"))
+    firsts = materialise(rows.groupBy("fp").agg(F.min("row").alias("row")))
+    found = components(near_links(firsts.select("fp", F.col("fp").alias("node")), max_bits))
+    firsts = firsts.join(found, firsts.fp == found.node, "left").groupBy(F.coalesce("component", "fp")).agg(F.min("row").alias("row"))
+    firsts = firsts.select(F.col("row.doc_id").alias("first_id"), F.col("row.key").alias("first_key"))
+    keyed = docs.withColumn("first_key_of_row", text_hash)
+    same = keyed.doc_id.eqNullSafe(firsts.first_id) & (keyed.first_key_of_row == firsts.first_key)
+    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "first_key_of_row"]).select(docs.columns)

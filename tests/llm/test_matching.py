@@ -54,10 +54,21 @@ def test_near_duplicates_and_split_groups(make_docs, monkeypatch):
     assert len(rows) == len(TEXTS) + 1
     kept = simhash.keep_representatives(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows} | {None}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows})
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_judged_by_their_texts(spark):
+    leak = "the quick brown fox jumps over the lazy dog again and again"
+    rows = [(None, leak), (None, "clean one"), (None, None), (5, leak), (5, "clean two"), (6, "clean three")]
+    docs, bench = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(1, leak)], "item_id int, text string")
+    kept = decontaminate.drop_contaminated(docs, bench).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect() if r.text != leak)
+    rows = [(None, LONG), (None, LONG), (None, LONG.upper()), (None, "one"), (7, "one"), (7, "two"), (8, "two")]
+    kept = simhash.keep_representatives(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == [("7", "one"), ("7", "two"), ("None", LONG)]
+
+
 def test_contamination_against_a_plain_scan(spark, make_docs):
     item = "The Quick brown fox jumps over the lazy dog again and again, every day of É"
     texts = [item, "x " + item.upper() + " y", item.replace("É", "é"), "short one!", "a short ONE b short one", None, "", item * 3000, item]
