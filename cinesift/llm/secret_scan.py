@@ -12,8 +12,12 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
+import gzip
+import io
 import lzma
 import re
+import string
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
@@ -37,8 +41,14 @@ UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex")
-#: Bytes that one compressed layer may unpack to; what follows is not read, which keeps small bombs from filling memory.
-UNPACKED = 64_000_000
+#: Characters of a decoded layer that are held at a time, also where one word fills them, and how much of such a word is read again.
+PIECE, LONGEST_WORD, OVERLAP = 1 << 22, 1 << 26, 1 << 16
+BASE64_CHARS = string.ascii_letters + string.digits + "+/_-"
+#: What a credential or its encoded form consists of, besides blanks.
+WORD = BASE64_CHARS + "=.:%\\\"'"
+BLANKS = re.compile(" {2,}")
+UTF16 = re.compile(r"(?:[^\0]\0){4,}")
+DAMAGED = (zlib.error, OSError, lzma.LZMAError, EOFError)
 SPANS = T.ArrayType(
     T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()).add("depth", T.IntegerType())
 )
@@ -82,22 +92,94 @@ def _unescape(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join(parts), place
 
 
-def _unpack(data: bytes) -> bytes:
-    """Compressed bytes unpacked; other bytes as they are."""
-    try:
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-            return zlib.decompressobj(47).decompress(data, UNPACKED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, UNPACKED)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, UNPACKED)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        pass
-    return data
+class _Zlib(io.RawIOBase):
+    """A file of what a zlib stream unpacks to."""
+
+    def __init__(self, source: io.BufferedIOBase) -> None:
+        self.source, self.unpacker = source, zlib.decompressobj()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b"-"
+        while data and not self.unpacker.eof:
+            data = self.unpacker.unconsumed_tail or self.source.read1(8_192)
+            if out := self.unpacker.decompress(data, len(buffer)):
+                buffer[: len(out)] = out
+                return len(out)
+        return 0
+
+
+def _unpacked(data: bytes) -> io.BufferedIOBase:
+    """A file of the bytes, unpacked through all joined streams and as often as they were packed."""
+    file, heads = io.BufferedReader(io.BytesIO(data)), set()
+    while (head := file.peek(8_192)) not in heads:
+        heads.add(head)  # data that unpacks to itself ends
+        try:  # a start that looks packed may be chance
+            if head[:2] == b"\x1f\x8b":
+                zlib.decompressobj(31).decompress(head, 1)
+                inner = gzip.GzipFile(fileobj=file)
+            elif head[:1] == b"\x78" and len(head) > 2 and int.from_bytes(head[:2]) % 31 == 0:
+                zlib.decompressobj().decompress(head, 1)
+                inner = io.BufferedReader(_Zlib(file))
+            elif head[:3] == b"BZh":
+                bz2.BZ2Decompressor().decompress(head, 1)
+                inner = bz2.BZ2File(file)
+            elif head[:6] == b"\xfd7zXZ\x00":
+                lzma.LZMADecompressor().decompress(head, 1)
+                inner = lzma.LZMAFile(file)
+            else:
+                break
+            inner.peek(1)
+            file = inner
+        except DAMAGED:
+            break
+    return file
+
 
+def _texts(data: bytes) -> Iterator[str]:
+    """The text of decoded bytes, in pieces that break between words and repeat the last few.
 
-def _inner(text: str) -> Iterator[tuple[str, Place]]:
-    """The layers right below a text."""
+    Bytes that are not UTF-8 are replaced, and letters between zero bytes (UTF-16) are joined.
+    A single word of more than LONGEST_WORD characters is broken too; if it is itself packed
+    data in base64, only its first part can be unpacked.
+    """
+    file, text, fresh, enough = _unpacked(data), "", False, PIECE
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    while True:
+        try:
+            read = file.read1(PIECE // 4)
+        except DAMAGED:  # what came before the damage counts
+            read = b""
+        more = decoder.decode(read, final=not read)
+        text += more
+        fresh = fresh or bool(more)
+        if not read:
+            break
+        if len(text) < enough:
+            continue
+        text = BLANKS.sub(" ", text)
+        end = len(text.rstrip(WORD))
+        if len(text) < PIECE or (end < PIECE // 2 and len(text) < LONGEST_WORD):
+            enough = min(max(PIECE, 2 * len(text)), LONGEST_WORD)
+            continue
+        if end < PIECE // 2:  # one word without end: later parts stay in step with its groups of four
+            word, end = len(text.rstrip(BASE64_CHARS)), len(text)
+            start = end - OVERLAP - (end - OVERLAP - word) % 4
+        else:  # a name, its sign and its value are up to three words
+            start = end
+            for _ in range(3):
+                start = len(text[max(0, start - OVERLAP) : start].rstrip(WORD)) + max(0, start - OVERLAP) - 1
+                start = max(start, 0)
+        yield UTF16.sub(lambda m: m[0][::2], text[:end])
+        text, fresh, enough = text[start:], end < len(text), PIECE
+    if fresh:
+        yield UTF16.sub(lambda m: m[0][::2], text)
+
+
+def _inner(text: str) -> Iterator[tuple[str | bytes, Place]]:
+    """The layers right below a text; those too long to be held at once as bytes for ``_texts``."""
     if "%" in text and PERCENT.search(text):
         yield _unescape(text, PERCENT, lambda x: bytes.fromhex(x.replace("%", "")).decode("utf-8", "replace"))
     if "\\u" in text and UNICODE.search(text):
@@ -107,16 +189,9 @@ def _inner(text: str) -> Iterator[tuple[str, Place]]:
         if len(body) % 4 == 1:
             continue
         data = base64.b64decode(body + "=" * (-len(body) % 4), b"-_" if "-" in body or "_" in body else None)
-        while (more := _unpack(data)) != data and len(more) < UNPACKED:
-            data = more
-            if data[:1] not in b"\x1f\x78B\xfd":
-                break
-        try:
-            inner = more.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if "\0" not in inner:
-            yield inner, lambda a, b, span=m.span(): span
+        texts = _texts(data)
+        inner = next(texts, "")
+        yield data if next(texts, None) is not None else inner, lambda a, b, span=m.span(): span
 
 
 class _Cover:
@@ -145,22 +220,32 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     """
     found: list[tuple[str, int, int, int]] = []
     cover = {kind: _Cover() for kind in KINDS}
-    todo, seen, depth = {text: [lambda a, b: (a, b)]}, {(text, 0, len(text))}, 0
-    while todo:
-        below: dict[str, list[Place]] = {}
-        for layer, places in todo.items():
-            for kind, a, b in scan(layer):
-                for start, end in (place(a, b) for place in places):
-                    if not depth or not cover[kind].holds(start, end):
-                        found.append((kind, start, end, depth))
-                        cover[kind].add(start, end)
-            for inner, within in _inner(layer):
-                for outer in places if inner else ():
-                    key = (inner, *outer(*within(0, len(inner))))
-                    if key not in seen:
-                        seen.add(key)
-                        below.setdefault(inner, []).append(lambda a, b, outer=outer, within=within: outer(*within(a, b)))
-        todo, depth = below, depth + 1
+    # long layers are read piece by piece, the innermost first
+    streams = [(b"", iter([text]), [lambda a, b: (a, b)], 0)]
+    while streams:
+        _, pieces, places, depth = streams[-1]
+        if (piece := next(pieces, None)) is None:
+            streams.pop()
+            continue
+        open_now = {data for data, *_ in streams}
+        todo, seen = {piece: places}, {(piece, *place(0, len(piece))) for place in places}
+        while todo:
+            below: dict[str | bytes, list[Place]] = {}
+            for layer, places in todo.items():
+                for kind, a, b in scan(layer):
+                    for start, end in (place(a, b) for place in places):
+                        if not depth or not cover[kind].holds(start, end):
+                            found.append((kind, start, end, depth))
+                            cover[kind].add(start, end)
+                for inner, within in _inner(layer):
+                    for outer in places if inner else ():
+                        key = (inner, *outer(*within(0, len(inner))))
+                        if key not in seen:
+                            seen.add(key)
+                            below.setdefault(inner, []).append(lambda a, b, outer=outer, within=within: outer(*within(a, b)))
+            depth += 1
+            streams += [(x, _texts(x), at, depth) for x, at in below.items() if isinstance(x, bytes) and x not in open_now]
+            todo = {x: at for x, at in below.items() if isinstance(x, str)}
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

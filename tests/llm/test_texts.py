@@ -1,9 +1,14 @@
 """Language, quality, toxicity, secrets, personal data and packing."""
 
 import base64
+import bz2
+import gzip
+import io
+import lzma
 import os
 import random
 import re
+import tarfile
 import urllib.parse
 import zlib
 
@@ -75,6 +80,27 @@ def test_every_copy_of_an_encoded_secret_is_found(make_docs):
     assert len(secret_scan.find_secrets(nested + line * 2)) == 2
 
 
+def test_secrets_in_long_joined_and_binary_layers(monkeypatch):
+    found = lambda data: [x[0] for x in secret_scan.find_secrets(f"a {base64.b64encode(data).decode()} b")]
+    secret, archive = SECRET.encode(), io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(secret)
+        tar.addfile(entry, io.BytesIO(secret))
+    assert found(archive.getvalue()) == found(SECRET.encode("utf-16")) == found("é ".encode("latin-1") + secret) == ["assign"]
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        assert found(pack(b"first") + pack(secret)) == found(pack(pack(secret))) == ["assign"]
+    assert found(gzip.compress(b"\0" * 70_000_000 + secret)) == ["assign"]
+    assert found(gzip.compress(secret + os.urandom(50_000))[:-9_000]) == ["assign"]  # cut short
+    assert not found(gzip.compress(b"\0" * 9_000_000)) and not found(b"x^ no stream at all")
+    monkeypatch.setattr(secret_scan, "PIECE", 400)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    spaced = SECRET.replace("=", "   =   ").encode()
+    for shift in range(0, 500, 23):  # wherever a piece breaks
+        for inner in (spaced, base64.b64encode(secret), base64.b64encode(zlib.compress(secret * 3))):
+            assert found(zlib.compress(b"some, words " * 60 + b"z" * shift + b" " + inner + b" more words" * 90)) == ["assign"]
+
+
 def test_fixed_rules_equal_plain_patterns():
     rng, pieces = random.Random(2), ["a", "1", "4111111111111111", ".", "@", "+", " ", "-", "(", "b.c", "255", "%", "AKIA", "token", "=", '"', "abcdef", "0123456789abcdef"]
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
