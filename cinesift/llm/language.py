@@ -12,6 +12,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Texts scored at a time, and bytes of a text read at a time.
 TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 20
+#: Parts of the sample that are held out in turn, and the share of held-out texts that score too low to count as known.
+PARTS, REJECTED = 3, 0.001
 
 
 def _alphabet() -> np.ndarray:
@@ -63,10 +66,14 @@ class LanguageModel:
     languages: list[str]
     landmarks: np.ndarray  # presence rows, packed to bits
     weights: np.ndarray  # landmarks x languages
+    least: float = 0.0  # score from which a text counts as written in a learned language
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         return kernel(presence(texts), np.unpackbits(self.landmarks, axis=1)) @ self.weights
 
+    def score_packed(self, bits: np.ndarray) -> np.ndarray:
+        return kernel(np.unpackbits(bits, axis=1), np.unpackbits(self.landmarks, axis=1)) @ self.weights
+
     def predict(self, text: Column) -> Column:
         """(lang string, score double) of a text column; ``und`` and 0 where it is null or has no letter."""
 
@@ -89,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_language: int = 300, landmarks:
     """Learn from up to ``per_language`` texts of every language in ``labels`` (doc_id, label).
 
     The sample reaches the driver as about 2.5 kB per text, however long the texts are.
-    Without labels, the model knows no language and answers ``und``.
+    Without labels, the model knows no language and answers ``und``. The least score of a
+    known language comes from texts held out of the sample.
     """
 
     @F.arrow_udf(T.BinaryType())
@@ -98,16 +106,25 @@ def fit(docs: DataFrame, labels: DataFrame, per_language: int = 300, landmarks:
 
     sample = class_sample(docs, labels, per_language).select("doc_id", "label", packed("text").alias("bits")).toPandas()
     sample = sample.sort_values("doc_id")
-    languages = sorted(sample["label"].unique())
-    if not languages:
+    if not len(sample):
         return LanguageModel([], np.zeros((0, (PAIRS + TRIPLES) // 8), np.uint8), np.zeros((0, 0)))
-    bits = np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1)
+    bits, label = np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1), sample["label"].to_numpy()
+    model, part = _solve(bits, label, landmarks, ridge), np.arange(len(sample)) % PARTS
+    # each part is scored by a model that has not seen it
+    held_out = [_solve(bits[part != i], label[part != i], landmarks, ridge).score_packed(bits[part == i]).max(1) for i in set(part) if len(sample) > 1]
+    model.least = float(np.quantile(np.concatenate(held_out), REJECTED)) if held_out else 0.0
+    return model
+
+
+def _solve(bits: np.ndarray, label: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
+    """Kernel ridge regression of the labels on the packed presence rows of their texts."""
+    languages, which, size = np.unique(label.astype(str), return_inverse=True, return_counts=True)
     # landmarks take turns between the languages
-    turn = sample.groupby("label").cumcount().to_numpy()
+    turn = pd.Series(which).groupby(which).cumcount().to_numpy()
     chosen = bits[np.argsort(turn, kind="stable")[:landmarks]]
     near = kernel(np.unpackbits(bits, axis=1), np.unpackbits(chosen, axis=1)).astype(float)
     own = kernel(np.unpackbits(chosen, axis=1), np.unpackbits(chosen, axis=1)).astype(float)
-    target = (sample["label"].to_numpy()[:, None] == np.array(languages)[None, :]).astype(float)
-    even = 1 / sample.groupby("label")["label"].transform("size").to_numpy()[:, None]  # every language weighs the same
+    target = (which[:, None] == np.arange(len(languages))[None, :]).astype(float)
+    even = 1 / size[which][:, None]  # every language weighs the same
     left = near.T @ (near * even) + ridge * own + 1e-6 * np.eye(len(chosen))
-    return LanguageModel(languages, chosen, np.linalg.solve(left, near.T @ (target * even)).astype(np.float32))
+    return LanguageModel(languages.tolist(), chosen, np.linalg.solve(left, near.T @ (target * even)).astype(np.float32))

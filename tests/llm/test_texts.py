@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinesift.llm import language, packing, personal_data, quality, secret_scan, toxicity
+import corpus_pipeline
+from cinesift.llm import language, packing, personal_data, quality, sampling, secret_scan, toxicity
 from cinesift.llm.spans import masked
 
 
@@ -32,6 +33,16 @@ def test_language_of_unseen_texts(spark, sf001):
     assert {r.p.lang for r in docs.limit(5).select(empty.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_language_stage_rejects_by_score(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    made_up = "Zażółć gęślą jaźń, wszyscy ludzie rodzą się wolni i równi pod względem swej godności"  # unlearned: Polish
+    one = docs.limit(1).withColumn("doc_id", F.lit(-1).cast("bigint")).withColumn("text", F.lit(made_up)).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs.union(one), "")
+    assert not kept.where("doc_id = -1").count() and kept.count() > 0.99 * docs.count()
+    unlabelled = docs.limit(20).union(one.withColumn("text", F.lit("12 !?"))).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
+
+
 def test_quality_network_reads_the_whole_text():
     rng = random.Random(5)
     clean = lambda n: " ".join(rng.choice(["river", "house", "green", "slowly", "walks", "under"]) for _ in range(n)).encode()
