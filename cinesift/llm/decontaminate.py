@@ -44,19 +44,33 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
     return each.groupBy("words", "n", "anchor", "offset").agg(F.collect_set("item").alias("items"))
 
 
+def _each_word(split: DataFrame, size: int | None) -> DataFrame:
+    """One row per word, with its place and the words w around it, which start at place first.
+
+    These are all words of the document, or with ``size`` only those that share a window
+    with the word, so that rows stay short where they are shuffled.
+    """
+    each = split.select("doc_id", "key", "n_words", "w", F.posexplode(F.concat("w", F.array(F.lit("")))).alias("at", "word"))
+    if size is None:
+        return each.withColumn("first", F.lit(0))
+    each = each.withColumn("first", F.greatest(F.col("at") - (size - 1), F.lit(0)))
+    return each.withColumn("w", F.slice("w", F.col("first") + 1, 2 * size - 1))
+
+
 def _marked(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     """The result of ``contamination`` with the hash of each row's text as key."""
     windows = benchmark_windows(benchmark, size)
     # every document also ends in an empty word, which matches this row: so clean ones stay
     end = windows.sparkSession.range(1).selectExpr("'' words", "0 n", "'' anchor", "0 offset", "array('') items")
     windows = windows.unionByName(end.withColumn("items", F.array_remove("items", "")))
-    if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+    few = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    if few:
         windows = F.broadcast(windows)
     split = docs.select("doc_id", F.xxhash64("text").alias("key"), words_of(F.col("text")).alias("w"))
     split = split.withColumn("n_words", F.size("w"))
-    each = split.select("doc_id", "key", "n_words", "w", F.posexplode(F.concat("w", F.array(F.lit("")))).alias("at", "word"))
+    each = _each_word(split, None if few else size)
     start = F.col("at") - F.col("offset")
-    window = normal(F.slice("w", F.greatest(start + 1, F.lit(1)), F.col("n")))
+    window = normal(F.slice("w", F.greatest(start - F.col("first") + 1, F.lit(1)), F.col("n")))
     # not an equality, which the planner would make a join key and compute for every word
     same = F.array_contains(F.array("words"), window)
     found = each.join(windows, F.lower("word") == F.col("anchor")).where((start >= 0) & same)

@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -69,7 +70,15 @@ def test_rows_without_an_id_are_judged_by_their_texts(spark):
     assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == [("7", "one"), ("7", "two"), ("None", LONG)]
 
 
-def test_contamination_against_a_plain_scan(spark, make_docs):
+def test_shuffled_words_carry_only_their_surroundings(spark):
+    split = spark.createDataFrame([(1, 2, 5_000, [str(i) for i in range(5_000)])], "doc_id int, key long, n_words int, w array<string>")
+    rows = decontaminate._each_word(split, 10).where("at < 5000").collect()
+    assert max(len(r.w) for r in rows) == 19 and all(r.w[r["at"] - r["first"]] == r.word for r in rows)
+
+
+@pytest.mark.parametrize("most", [decontaminate.BROADCAST_WINDOWS, 0])
+def test_contamination_against_a_plain_scan(spark, make_docs, monkeypatch, most):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", most)
     item = "The Quick brown fox jumps over the lazy dog again and again, every day of É"
     texts = [item, "x " + item.upper() + " y", item.replace("É", "é"), "short one!", "a short ONE b short one", None, "", item * 3000, item]
     docs = make_docs(texts, [*range(8), 0])
