@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Intervals (about 100 bytes each) that are broadcast; more are joined by a shuffle.
 BROADCAST_INTERVALS = 1_000_000
+#: Host and path of a URL. Crawled ones may hold characters that the standard forbids, so nearly all are let through.
+URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^:/?#\\]*)(?::[0-9]*)?([^?#]*)"
 
 
 def validity(log: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def validity(log: DataFrame) -> DataFrame:
 
 def keys(url: Column) -> Column:
     """What a list may name to cover a URL: its host, each parent domain, and each path below the host."""
-    host = F.lower(F.rtrim(F.try_parse_url(url, F.lit("HOST")), F.lit(".")))
+    host = F.nullif(F.lower(F.rtrim(F.trim(F.regexp_extract(url, URL, 1)), F.lit("."))), F.lit(""))
     labels = F.split(host, r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    steps = F.array_remove(F.split(F.lower(F.try_parse_url(url, F.lit("PATH"))), "/"), "")
+    steps = F.array_remove(F.split(F.lower(F.regexp_extract(url, URL, 2)), "/"), "")
     paths = F.transform(steps, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, i + 1), "/")))
     return F.array_distinct(F.concat(F.coalesce(domains, F.array()), F.coalesce(paths, F.array())))
 
@@ -46,8 +48,8 @@ def judge(captures: DataFrame, log: DataFrame) -> DataFrame:
     """Every capture with the list entries that were active when it was fetched.
 
     ``captures`` has page_id, url and fetched_at; other columns are ignored. Returns those
-    three, blocked, and entries (sorted, each as list:entry). A capture with a null or
-    malformed url, or without a fetch time, matches nothing and is kept; repeated rows stay,
+    three, blocked, and entries (sorted, each as list:entry). A capture with a null url
+    or one without a host, or without a fetch time, matches nothing and is kept; repeated rows stay,
     each with its verdict. An empty log blocks nothing.
     """
     captures = captures.select("page_id", "url", "fetched_at")

@@ -129,8 +129,11 @@ def test_url_lists_hold_as_of_the_fetch(spark):
     log = spark.createDataFrame(log, "list string, entry string, changed_at timestamp, listed boolean")
     urls = [("http://www.bad.example/p", 4), ("http://www.bad.example/p", 5), ("http://www.BAD.example/p", 9), ("http://bad.example", 10)]
     urls += [("https://ok.example/x/y?z", 3), ("https://ok.example/xy", 3), (None, 3), ("::not a url", 3), ("http://notbad.example/", 6)]
+    odd = ["http://bad.example/a b", "http://bad.example/a|b?{c}", "http://my_shop.bad.example/", "//me:x@bad.example:80/{id}", "http://bad.example.\\x"]
+    urls += [(u, 6) for u in odd]
     pages = spark.createDataFrame([(i, u, at(d)) for i, (u, d) in enumerate(urls)], "page_id int, url string, fetched_at timestamp")
     got = {r.page_id: r.entries for r in url_lists.judge(pages, log).collect()}
-    blocked = {1: ["a:bad.example"], 2: ["a:bad.example"], 4: ["b:ok.example/x"]}
+    blocked = {i: ["a:bad.example"] for i in range(len(urls) - len(odd), len(urls))}
+    blocked |= {1: ["a:bad.example"], 2: ["a:bad.example"], 4: ["b:ok.example/x"]}
     assert got == {i: blocked.get(i, []) for i in range(len(urls))}
     assert not url_lists.judge(pages, log.limit(0)).where("blocked").count()
