@@ -27,6 +27,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+SHORTEST_IBAN = 15
 #: Words before a span that make it more likely, by kind.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write)", re.IGNORECASE),
@@ -72,6 +73,21 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each up to the last word end at which its checksum holds.
+
+    Capitals and digits may follow a number, such as the code of its bank.
+    """
+    m = IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while len(account := text[start:end].replace(" ", "")) >= SHORTEST_IBAN and not mod97(account):
+            end = max(start, text.rfind(" ", start, end))
+        if found := len(account) >= SHORTEST_IBAN:
+            yield start, end
+        m = IBAN.search(text, end if found else start + 1)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float, bool]]:
     """Kind, start, end, score and whether the span counts by its rule alone."""
     yield from (("email", a, b, PATTERN, True) for a, b in emails(text))
@@ -89,9 +105,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, float, bool]]:
         for m in PHONE.finditer(text):
             if 8 <= len(DIGIT.findall(m[0])) <= 15:
                 yield "phone", *m.span(), PATTERN, True
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span(), CHECKED, False
+    yield from (("iban", a, b, CHECKED, False) for a, b in accounts(text))
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int, float, bool]]:

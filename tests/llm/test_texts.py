@@ -135,6 +135,9 @@ def test_checksums_and_masks(make_docs):
     assert personal_data.find_personal_data(f"bank {account}.")[0][:3] == ("iban", 5, 32)
     assert not personal_data.find_personal_data(f"bank {account[:-1]}3.")
     assert masked("abcdef", [(1, 3, "X"), (2, 4, "Y")]) == "aXef"
+    for after in ("BIC WESTGB2L", "32 2024", "DE89 3704 0044 0532 0130 00"):
+        assert personal_data.find_personal_data(f"AB12 bank {account} {after}")[0][:3] == ("iban", 10, 37)
+    assert list(personal_data.accounts(f"AB12 CDEF {account} {account}")) == [(10, 37), (38, 65)]
     docs = make_docs([f"é {SECRET} z", None, "", "me@a.example " * 50_000])
     rows = docs.select(secret_scan.mask_secrets(F.col("text")).alias("a"), personal_data.mask_personal_data(F.col("text")).alias("b")).collect()
     assert rows[0].a == 'é [SECRET]" z' and rows[1].a is None and rows[2].a == "" and rows[3].b == "[EMAIL] " * 50_000
