@@ -43,6 +43,16 @@ def test_language_stage_rejects_by_score(spark, sf001):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
 
 
+def test_sample_takes_the_first_ids_of_every_label(spark):
+    docs = spark.range(6_000).selectExpr("id doc_id", "'x' text", "if(id % 10 = 0, 'few', 'many') label", "xxhash64(id) mixed")
+    rows, want = docs.collect(), set()
+    for label in ("few", "many"):
+        want |= {r.doc_id for r in sorted((r for r in rows if r.label == label), key=lambda r: r.mixed)[:700]}
+    got = sampling.class_sample(docs, docs, 700)
+    assert sampling._first_ranges(docs.select("doc_id", "label"), 700).count() < 600 + 700 + 50  # rows put in order
+    assert {r.doc_id for r in got.collect()} == want and {(r.label, r.n) for r in got.collect()} == {("few", 600), ("many", 5_400)}
+
+
 def test_quality_network_reads_the_whole_text():
     rng = random.Random(5)
     clean = lambda n: " ".join(rng.choice(["river", "house", "green", "slowly", "walks", "under"]) for _ in range(n)).encode()
