@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import decontaminate, language, packing, personal_data, quality, secret_scan, simhash, topk, toxicity
+from cinesift.llm import decontaminate, language, merkle, packing, personal_data, quality, secret_scan, simhash, topk, toxicity
 from cinesift.llm.batches import small_batches
 from cinesift.llm.sampling import fold
 from cinesift.llm.spans import count_of, listed
@@ -104,3 +104,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def audited_documents(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, checked against the text in which each was received.
+
+    ``docs`` has doc_id, source, lang, n_chars, text and received_text. The digest of a proof
+    covers all sibling digests from the document's level up to the root.
+    """
+    of_text = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    rows = docs.select("doc_id", "source", of_text("text").alias("leaf"), of_text("received_text").alias("received"))
+    siblings = F.array_join(F.transform("proof", lambda step: step.siblings), "")
+    return merkle.audit(rows, group="source", order="doc_id").select(
+        "doc_id", "leaf", "subroot", "root", _sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
