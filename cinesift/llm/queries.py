@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import decontaminate, language, merkle, packing, personal_data, quality, secret_scan, simhash, topk, toxicity
+from cinesift.llm import decontaminate, language, merkle, packing, personal_data, quality, resampling, secret_scan, simhash, topk, toxicity
 from cinesift.llm.batches import small_batches
 from cinesift.llm.sampling import fold
 from cinesift.llm.spans import count_of, listed
@@ -118,3 +118,10 @@ def audited_documents(docs: DataFrame) -> DataFrame:
     return merkle.audit(rows, group="source", order="doc_id").select(
         "doc_id", "leaf", "subroot", "root", _sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    docs, target = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    drawn = resampling.resample(docs, target, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
