@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import decontaminate, language, merkle, packing, personal_data, quality, resampling, secret_scan, simhash, topk, toxicity
+from cinesift.llm import decontaminate, language, merkle, packing, personal_data, quality, resampling, secret_scan, simhash, topk, toxicity, vector_copies
 from cinesift.llm.batches import small_batches
 from cinesift.llm.sampling import fold
 from cinesift.llm.spans import count_of, listed
@@ -125,3 +125,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, target = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
     drawn = resampling.resample(docs, target, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its near copies of the same label; one of each group is kept."""
+    found = vector_copies.near_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
