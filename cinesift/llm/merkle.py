@@ -28,7 +28,7 @@ from cinesift.session import materialise
 
 FAN_OUT = 16
 #: Levels of a subtree that one task handles at a stretch, and the leaves below it.
-LEVELS = 2
+LEVELS = 3
 SPAN = FAN_OUT**LEVELS
 #: Length of a digest in hexadecimal digits.
 HEX = 64
@@ -36,7 +36,8 @@ HEX = 64
 PROOFS_PER_BATCH = 500
 
 PROOF = "array<struct<siblings: string, place: int>>"
-NODE = "tree bigint, at bigint, level int, siblings string, digest string"
+#: An inner node. A subtree's root also has the number of such roots in its tree.
+NODE = "tree bigint, at bigint, level int, siblings string, digest string, size bigint"
 
 
 def digest(*parts: Column) -> Column:
@@ -77,36 +78,37 @@ def _levels(size: Column) -> Column:
 
 
 def _upwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inner nodes of the subtrees whose leaves arrive in order: tree, at, levels, digest."""
-    queue: list[tuple] = []  # (tree, end, level, place of the sender, levels, digest), addressed to a parent
+    """Inner nodes of the subtrees whose leaves arrive in order, as rows of NODE."""
+    queue: list[tuple] = []  # (tree, end, level, place of the sender, levels, size, digest), addressed to a parent
     built: list[tuple] = []
 
-    def send(tree, at, level, levels, digest):
+    def send(tree, at, level, *rest):
         parent = at // FAN_OUT
-        heappush(queue, (tree, (parent + 1) * FAN_OUT ** (level + 1), level + 1, at, levels, digest))
+        heappush(queue, (tree, (parent + 1) * FAN_OUT ** (level + 1), level + 1, at, *rest))
 
     def build(until: tuple) -> None:
         """Handle all nodes that lie before the leaf at ``until``."""
         while queue and queue[0][:2] < until:
-            tree, end, level, first, levels, _ = queue[0]
+            tree, end, level, first, levels, size, _ = queue[0]
             children = []
             while queue and queue[0][:3] == (tree, end, level):
-                children.append(heappop(queue)[5])
-            body = "".join(children)
-            built.append((tree, first // FAN_OUT, level, body, hashlib.sha256(body.encode()).hexdigest()))
+                children.append(heappop(queue)[-1])
+            at, body = first // FAN_OUT, "".join(children)
+            own = hashlib.sha256(body.encode()).hexdigest()
+            built.append((tree, at, level, body, own, size if level == levels else None))
             if level < levels:
-                send(tree, first // FAN_OUT, level, levels, built[-1][4])
+                send(tree, at, level, levels, size, own)
 
     def ready() -> pa.RecordBatch:
-        columns = list(zip(*built)) or [()] * 5
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string())
+        columns = list(zip(*built)) or [()] * 6
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64())
         built.clear()
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], NODE.replace(",", "").split()[::2])
 
     for batch in batches:
-        for tree, at, levels, own in zip(*(batch.column(i).to_pylist() for i in range(4))):
+        for tree, at, levels, size, own in zip(*(batch.column(i).to_pylist() for i in range(5))):
             build((tree, at + 1))
-            send(tree, at, 0, levels, own)
+            send(tree, at, 0, levels, size, own)
         yield ready()
     build((float("inf"),))
     yield ready()
@@ -159,13 +161,11 @@ def _grow(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     largest = leaves.agg(F.max("size")).first()[0] or 0
     rounds, roots = [], leaves.where("size = 1").select("tree", "digest")
     while largest > 1:
-        growing = leaves.where("size > 1").withColumn("levels", _levels(F.col("size")))
-        dealt = growing.repartition("tree", F.floor(F.col("at") / SPAN)).sortWithinPartitions("tree", "at")
-        nodes = materialise(dealt.select("tree", "at", "levels", "digest").mapInArrow(_upwards, NODE))
+        dealt = leaves.where("size > 1").repartition("tree", F.floor(F.col("at") / SPAN)).sortWithinPartitions("tree", "at")
+        dealt = dealt.select("tree", "at", _levels(F.col("size")), F.ceil(F.col("size") / SPAN), "digest")
+        nodes = materialise(dealt.mapInArrow(_upwards, NODE))
         rounds.append(nodes)
-        sizes = growing.where("at = 0").select("tree", "size", "levels")
-        tops = nodes.join(sizes, (nodes.tree == sizes.tree) & (nodes.level == sizes.levels)).drop(sizes.tree)
-        leaves = materialise(tops.select("tree", "at", F.ceil(F.col("size") / SPAN).alias("size"), "digest"))
+        leaves = nodes.where("size IS NOT NULL")
         roots = roots.union(leaves.where("size = 1").select("tree", "digest"))
         largest = -(-largest // SPAN)
     return rounds, roots
@@ -230,7 +230,8 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> Dat
 
     # the groups' roots are the leaves of one more tree; "tree" numbers them in order, with gaps
     subroots = number_rows(subroots.select(F.col("tree").alias("of"), "digest"), ["of"], "at")
-    upper = subroots.select(F.lit(0).cast("long").alias("tree"), "at", F.lit(subroots.count()).cast("long").alias("size"), "digest", F.struct("of").alias("item"))
+    number, size = F.lit(0).cast("long"), F.lit(subroots.count()).cast("long")
+    upper = materialise(subroots.select(number.alias("tree"), "at", size.alias("size"), "digest", F.struct("of").alias("item")))
     upper_rounds, root = _grow(upper)
     start = root.select("tree", F.array().cast(PROOF).alias("proof"))
     of_roots = materialise(_prove(upper, upper_rounds, start).select(F.col("item.of").alias("tree"), "proof"))
