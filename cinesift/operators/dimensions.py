@@ -48,8 +48,8 @@ def catalog_items(records: DataFrame) -> DataFrame:
     return current_items(records, *dimension_columns())
 
 
-def dimension_values(items: DataFrame, with_marker: bool = False) -> DataFrame:
-    """(movie_id, dimension, category) rows: one per item and category.
+def dimension_values(items: DataFrame, with_marker: bool = False, by: tuple[str, ...] = ("movie_id",)) -> DataFrame:
+    """(movie_id, dimension, category) rows: one per item and category; ``by`` names other columns to keep.
 
     Language defaults to 'en', country to 'US'; items without a year have no
     decade. With ``with_marker`` every item also yields one marker row, so the
@@ -66,16 +66,14 @@ def dimension_values(items: DataFrame, with_marker: bool = False) -> DataFrame:
         lambda x: x["category"].isNotNull(),
     )
     genres = F.transform(item_genres(), lambda g: pair("genre", g))
-    return items.select("movie_id", F.explode(F.concat(genres, scalars)).alias("d")).select(
-        "movie_id", "d.dimension", "d.category"
-    )
+    return items.select(*by, F.explode(F.concat(genres, scalars)).alias("d")).select(*by, "d.dimension", "d.category")
 
 
-def category_counts(items: DataFrame, with_marker: bool = False) -> DataFrame:
-    """(dimension, category, n): item-category instances per category."""
+def category_counts(items: DataFrame, with_marker: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """(dimension, category, n): item-category instances per category, in each group of ``by``."""
     return (
-        dimension_values(items, with_marker)
-        .groupBy("dimension", "category")
+        dimension_values(items, with_marker, by)
+        .groupBy(*by, "dimension", "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesift.functions import domains as dom
@@ -491,3 +491,40 @@ def export_features(table: DataFrame, out_dir: str) -> DataFrame:
     written.write.json(f"{out}/json")
     feature_catalog(spark).write.json(f"{out}/feature_catalog")
     return written
+
+
+# ---------------------------------------------------------------- importances
+
+IMPORTANCE_CATEGORIES = {
+    "text_": "text", "genre_": "genre", "decade_": "temporal", "runtime_": "runtime", "rating_": "rating", "cast_": "cast_crew", "crew_": "cast_crew",
+}
+
+
+def feature_importances(items: DataFrame) -> DataFrame:
+    """(feature, category, importance, rank): how strongly each item feature goes with the rating.
+
+    The importance is the correlation with the rating average over the items that have both,
+    and 0 where either doesn't vary. All features are correlated in one aggregate.
+    """
+    names = (*GENRE_COLUMNS, *DECADE_COLUMNS, *RUNTIME_COLUMNS)
+    table = assembled_features(items).select("movie_id", "features").join(items.select("movie_id", F.col("ratings.average").alias("rating")), "movie_id")
+    value = {name: F.col("features")[EXPORT_FEATURES.index(name)] for name in names}
+
+    def correlation(x: Column, y: Column) -> Column:
+        deviations = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
+        return F.try_divide(F.covar_pop(x, y), deviations)  # null where either is constant
+
+    found = table.agg(*[correlation(v, F.col("rating")).alias(name) for name, v in value.items()])
+    long = found.select(F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("r")) for n in names])).alias("x"))
+    importance = F.coalesce("x.r", F.lit(0.0))
+    category = F.coalesce(*[F.when(F.col("x.feature").startswith(p), F.lit(c)) for p, c in IMPORTANCE_CATEGORIES.items()], F.lit("other"))
+    ranked = long.select("x.feature", category.alias("category"), importance.alias("importance"))
+    # one row per feature, a fixed number
+    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(F.round(F.abs("importance"), 12)), "feature")))
+
+
+def importance_summary(importances: DataFrame, top: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Count, mean, population deviation, maximum and minimum of the importances; and the categories of the top ones."""
+    i = F.col("importance")
+    figures = [F.count(i).alias("n"), F.avg(i).alias("mean"), F.stddev_pop(i).alias("deviation"), F.max(i).alias("max"), F.min(i).alias("min")]
+    return importances.agg(*figures), importances.where(F.col("rank") <= top).select("category").distinct()

@@ -8,14 +8,15 @@ and compare.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def sql_text(name: str) -> str:
-    """The SQL statement of the analysis ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The SQL statement of the analysis ``name``; where it says ({other}), another one's follows."""
+    return re.sub(r"\(\{(\w+)\}\)", lambda found: f"({sql_text(found[1])})", (_HERE / f"{name}.sql").read_text())
 
 
 def sql_names() -> list[str]:

@@ -95,3 +95,8 @@ def bias_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def audit_lines(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """One audit line per analysis with its first three flags."""
     return bias.audit_lines(_items(spark, root, shared=True), as_of_year)
+
+
+def analysis_recommendations(spark: SparkSession, root: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """What to change in the catalog, by the findings of the five bias analyses."""
+    return bias.analysis_recommendations(_items(spark, root, shared=True), as_of_year)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cinesift.operators import encode, split
 from cinesift.operators import features as feat
 from cinesift.operators.tfidf import tfidf
+from cinesift.session import materialise
 from cinesift.sources.records import current_items
 from cinesift.sources.tables import read_table
-from cinesift.sources.written import job_folder, next_version, save
+from cinesift.sources.written import fresh_folder, job_folder, newest, next_version, save
 
 ITEM_COLUMNS = ("title", "synopsis", "genres", "release_year", "metadata", "ratings", "cast", "crew")
 
@@ -129,3 +130,26 @@ def feature_export(spark: SparkSession, root: str) -> DataFrame:
     """Item feature table (genre, era, runtime and rating blocks), written in three formats."""
     table = feat.assembled_features(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings"))
     return feat.export_features(table, next_version(spark, job_folder(spark, "feature_export", root)))
+
+
+def multi_label_encode(spark: SparkSession, root: str, column: str = "metadata.keywords", fit: str | None = None) -> DataFrame:
+    """The values of a list column of every item as indices into the fitted values.
+
+    The fit is saved. Name the folder of an earlier one as ``fit`` to encode by it instead.
+    """
+    items = _items(spark, root, column.split(".")[0])
+    if fit is None:
+        fitted = save(encode.fit_labels(items, F.col(column)), fresh_folder(spark, "multi_label_encode"))
+    else:
+        fitted = newest(spark, fit)
+    return encode.encode_labels(items, F.col(column), fitted)
+
+
+def feature_importance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Item features by how strongly they go with the rating; writes the summary tables beside it."""
+    importances = materialise(feat.feature_importances(_items(spark, root, "title", "genres", "release_year", "metadata", "ratings")))
+    figures, categories = feat.importance_summary(importances)
+    folder = fresh_folder(spark, "feature_importance_summary")
+    save(figures, f"{folder}/figures")
+    save(categories, f"{folder}/top_categories")
+    return importances

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import harvest
@@ -66,3 +68,10 @@ def strategy_candidates(spark: SparkSession, root: str) -> DataFrame:
     ).select("api_id", "title", F.transform("genres", lambda g: g["id"]).alias("genre_ids"), "origin_country",
              "release_date", "popularity", "vote_average", "vote_count")
     return candidates(films)
+
+
+def fetch_backlog(
+    spark: SparkSession, root: str, as_of: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc), ttl_hours: float = 24.0
+) -> DataFrame:
+    """Found films whose details or credits are missing or out of date at an instant."""
+    return harvest.fetch_backlog(_hits(spark, root), *(read_table(spark, root, t) for t in ("film_details", "film_credits")), as_of, ttl_hours)

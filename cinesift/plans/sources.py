@@ -6,10 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinesift.operators import keywords
 from cinesift.sources import api_records as api
-from cinesift.sources import ledger
+from cinesift.sources import ledger, people, serving
 from cinesift.sources.tables import read_table
-from cinesift.sources.written import job_folder, save
+from cinesift.sources.written import fresh_folder, job_folder, save
 
 # Reference time for freshness decisions in the registered jobs.
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -52,3 +53,35 @@ def api_detail_to_record_v10(spark: SparkSession, root: str) -> DataFrame:
 def api_detail_to_record_v11(spark: SparkSession, root: str) -> DataFrame:
     """Current-contract catalog records from the latest detail and credit responses."""
     return api.to_record_v11(read_table(spark, root, "film_details"), read_table(spark, root, "film_credits"))
+
+
+def standardised_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs, departments and roles of all film credits by their standard names."""
+    return serving.standardised_credits(read_table(spark, root, "film_credits"))
+
+
+def person_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Which details of each person held from when to when.
+
+    Name a folder to merge the responses into the history kept there; otherwise a new one is built.
+    """
+    return people.merge_responses(read_table(spark, root, "person_fetches"), folder or fresh_folder(spark, "person_history"))
+
+
+def person_dedup_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """People under differing ids who share a normalised name and birth year."""
+    return people.look_alikes(read_table(spark, root, "people"), read_table(spark, root, "person_fetches"))
+
+
+def serving_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Release films, genres, keywords, companies and credits as linked tables; one report row each.
+
+    Name a folder to add a version to the releases there; otherwise a new one is used.
+    """
+    details, credits, persons, genres = (read_table(spark, root, t) for t in ("film_details", "film_credits", "people", "genre_list"))
+    return serving.release(details, credits, persons, genres, folder or fresh_folder(spark, "serving_tables"))
+
+
+def keyword_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """How many films of each genre have every keyword."""
+    return keywords.keyword_vocabulary(api.latest_details(read_table(spark, root, "film_details"), ["genres", "keywords"]))

@@ -8,6 +8,7 @@ behind that a later run would take for a finished table.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/cinesift-tables/{job}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
+def fresh_folder(spark: SparkSession, job: str) -> str:
+    """A new place in the session's shared folder, for a table that ``job`` builds from the start."""
+    return f"{shared_dir(spark)}/cinesift-tables/{job}/run-{uuid4()}"
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on any file system Spark reads; none if it does not exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
