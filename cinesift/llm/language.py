@@ -8,7 +8,6 @@ batch of texts is then two matrix products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ from cinesift.llm.sampling import class_sample
 #: Places for letter pairs (exact) and triples (hashed).
 PAIRS, TRIPLES = 4_096, 16_384
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts scored at a time, and bytes of a text read at a time.
 TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 20
 #: Parts of the sample that are held out in turn, and the share of held-out texts that score too low to count as known.
@@ -82,7 +80,7 @@ class LanguageModel:
             lang, best = [], []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 some = [t.as_py() or "" for t in texts[at : at + TEXTS_AT_ONCE]]
-                known = [bool(self.languages and LETTER.search(t)) for t in some]
+                known = [bool(self.languages) and any(map(str.isalpha, t)) for t in some]
                 scores = self.score([t.encode() for t in some]) if any(known) else np.zeros((len(some), 1))
                 top = scores.argmax(1)
                 lang += [self.languages[i] if k else UNKNOWN for i, k in zip(top, known)]

@@ -26,8 +26,19 @@ DIGIT = re.compile(r"[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-SHORTEST_IBAN = 15
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an international bank account number, by country code.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31,
+    "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29,
+    "VA": 22, "VG": 24, "XK": 20,
+}
+ACCOUNTS = {code: re.compile(f"[A-Z0-9](?: ?[A-Z0-9]){{{size - 1}}}(?![A-Za-z0-9])") for code, size in IBAN_LENGTHS.items()}
 #: Words before a span that make it more likely, by kind.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write)", re.IGNORECASE),
@@ -74,18 +85,15 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def accounts(text: str) -> Iterator[tuple[int, int]]:
-    """Bank account numbers, each up to the last word end at which its checksum holds.
-
-    Capitals and digits may follow a number, such as the code of its bank.
-    """
+    """Bank account numbers: as long as their country's are, with a checksum that holds."""
     m = IBAN.search(text)
     while m:
-        start, end = m.span()
-        while len(account := text[start:end].replace(" ", "")) >= SHORTEST_IBAN and not mod97(account):
-            end = max(start, text.rfind(" ", start, end))
-        if found := len(account) >= SHORTEST_IBAN:
-            yield start, end
-        m = IBAN.search(text, end if found else start + 1)
+        account = ACCOUNTS[m[1]].match(text, m.start()) if m[1] in ACCOUNTS else None
+        if account and mod97(account[0].replace(" ", "")):
+            yield account.span()
+            m = IBAN.search(text, account.end())
+        else:
+            m = IBAN.search(text, m.end())
 
 
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float, bool]]:

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinesift.llm.sampling import class_sample
+from cinesift.session import materialise
 
 FILTERS, WIDTH, HIDDEN = 32, 8, 16
 #: Bytes in half a chunk, and from one filter position to the next.
 HALF, STRIDE = 128, 2
 #: Half chunks scored at a time (a long text is read in as many steps as it needs).
 HALVES_AT_ONCE = 4_096
-#: Bytes of a text used in training: evenly spaced parts; scoring reads all.
-TRAINING_BYTES = 4_096
+#: Half chunks whose responses are held at a time in training.
+RESPONSES_AT_ONCE = 2_048
+#: A text may take this share of the bytes that training reads; longer ones are not sampled.
+LARGEST_SHARE = 1 / 16
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -95,8 +98,10 @@ def _gradient(model: QualityModel, texts: list[np.ndarray], target: np.ndarray,
     """Gradient of the weighted logistic loss for filters, hidden and out."""
     grads = [np.zeros_like(x) for x in (model.filters, model.hidden, model.out)]
     halves, counts = np.concatenate(texts), [len(t) for t in texts]
-    response = model.responses(halves, model.tables())
-    where, best = response.argmax(0), response.max(0)
+    where, best, tables = np.empty((len(halves), FILTERS), int), np.empty((len(halves), FILTERS), np.float32), model.tables()
+    for at in range(0, len(halves), RESPONSES_AT_ONCE):
+        response = model.responses(halves[at : at + RESPONSES_AT_ONCE], tables)
+        where[at : at + RESPONSES_AT_ONCE], best[at : at + RESPONSES_AT_ONCE] = response.argmax(0), response.max(0)
     back, at = np.zeros_like(best), 0
     for n, y, w in zip(counts, target, weight):
         own = best[at : at + n]
@@ -150,26 +155,20 @@ def train(texts: list[bytes], target: np.ndarray, weight: np.ndarray, rounds: in
     return model
 
 
-def excerpt(text: bytes, size: int = TRAINING_BYTES) -> bytes:
-    """A short text as it is, a long one as eight evenly spaced parts."""
-    if len(text) <= size:
-        return text
-    part = size // 8
-    return b"".join(text[a : a + part] for a in np.linspace(0, len(text) - part, 8).astype(int))
-
-
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, most_bytes: int = 1 << 24) -> QualityModel:
     """Learn from up to ``per_class`` documents of either label in ``labels`` (doc_id, label 0 or 1).
 
+    Every sampled text is read whole; the sample ends where its texts reach ``most_bytes``.
     Documents weigh as much as their class has labels, so scores are probabilities in the
-    labelled documents. Without labels, every score is near one half.
+    labelled documents. Without labels, every score is one half.
     """
-
-    @F.arrow_udf(T.BinaryType())
-    def excerpts(texts: pa.Array) -> pa.Array:
-        return pa.array([excerpt((t.as_py() or "").encode()) for t in texts], pa.binary())
-
-    sample = class_sample(docs, labels, per_class).select("doc_id", "label", "n", excerpts("text").alias("part"))
-    sample = sample.toPandas().sort_values("doc_id")
+    sample = materialise(class_sample(docs, labels, per_class).withColumn("bytes", F.octet_length("text")).withColumn("place", F.xxhash64("doc_id")))
+    sample = sample.where(F.coalesce("bytes", F.lit(0)) <= int(most_bytes * LARGEST_SHARE))
+    sizes = sample.select("place", "bytes").toPandas().sort_values("place")
+    taken = sizes[sizes["bytes"].fillna(0).cumsum() <= most_bytes]
+    if taken.empty:
+        return QualityModel(*(np.zeros(shape, np.float32) for shape in ((WIDTH, 256, FILTERS), (FILTERS + 1, HIDDEN), 2 * HIDDEN + 1)))
+    sample = sample.where(F.col("place") <= int(taken["place"].max())).toPandas().sort_values("doc_id")
     weight = sample["n"] / sample.groupby("label")["label"].transform("size")
-    return train([bytes(x) for x in sample["part"]], sample["label"].to_numpy(float), (weight / weight.mean()).to_numpy())
+    texts = [(text or "").encode() for text in sample["text"]]
+    return train(texts, sample["label"].to_numpy(float), (weight / weight.mean()).to_numpy())

@@ -21,6 +21,7 @@ import string
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -38,10 +39,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64, also where it is wrapped: long lines of it and what continues them.
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{40,}+\r?\n[ \t]*+)+[A-Za-z0-9+/_-]++|[A-Za-z0-9+/_-]{16,}+)={0,2}")
+#: How base64 of gzip, bzip2, xz and zlib data begins, which may stand right behind other letters.
+PACKED = re.compile("H4sI|Qlpo|/Td6WFo|eJ[w-z]|eN[o-r]|eF[4-7]|eA[E-H]")
+#: What decoded bytes hold if a credential or a further encoded layer is in them.
+READABLE = re.compile(rb"(?:[ -~]\0?){12}")
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex")
-#: Characters of a decoded layer that are held at a time, also where one word fills them, and how much of such a word is read again.
+#: Characters of a decoded layer that are held at a time; where one word fills more, it is scanned in parts, which repeat a little.
 PIECE, LONGEST_WORD, OVERLAP = 1 << 22, 1 << 26, 1 << 16
 BASE64_CHARS = string.ascii_letters + string.digits + "+/_-"
 #: What a credential or its encoded form consists of, besides blanks.
@@ -53,6 +59,8 @@ SPANS = T.ArrayType(
     T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()).add("depth", T.IntegerType())
 )
 Place = Callable[[int, int], tuple[int, int]]
+#: Opens the bytes of a layer from their start.
+Source = Callable[[], io.RawIOBase]
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -92,6 +100,27 @@ def _unescape(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join(parts), place
 
 
+class _Word(io.RawIOBase):
+    """A file of the bytes in a base64 word that starts at character ``start`` of a long layer."""
+
+    def __init__(self, source: Source, start: int) -> None:
+        self.text = io.TextIOWrapper(_unpacked(source()), "utf-8", "replace", newline="")
+        while start > 0 and (skipped := len(self.text.read(min(start, PIECE)))):
+            start -= skipped
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        read = self.text.read(len(buffer) // 3 * 4)
+        word = read[: len(read) - len(read.lstrip(BASE64_CHARS))]
+        if len(word) < len(read):  # the word ends here
+            self.text = io.StringIO()
+        data = _decode(word)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 class _Zlib(io.RawIOBase):
     """A file of what a zlib stream unpacks to."""
 
@@ -111,9 +140,24 @@ class _Zlib(io.RawIOBase):
         return 0
 
 
-def _unpacked(data: bytes) -> io.BufferedIOBase:
+def _decode(word: str) -> bytes:
+    """The bytes of a base64 word without its padding; a single letter at the end is left out."""
+    word = word[: len(word) - (len(word) % 4 == 1)]
+    return base64.b64decode(word + "=" * (-len(word) % 4), b"-_" if "-" in word or "_" in word else None)
+
+
+def _starts_packed(word: str, at: int) -> bool:
+    """Whether a place that looks like the start of packed data is one; short signs may be chance."""
+    try:
+        zlib.decompressobj(47).decompress(_decode(word[at : at + 128]), 1)
+    except zlib.error:
+        return word.startswith(("Qlpo", "/Td6WFo"), at)
+    return True
+
+
+def _unpacked(raw: io.RawIOBase) -> io.BufferedIOBase:
     """A file of the bytes, unpacked through all joined streams and as often as they were packed."""
-    file, heads = io.BufferedReader(io.BytesIO(data)), set()
+    file, heads = io.BufferedReader(raw), set()
     while (head := file.peek(8_192)) not in heads:
         heads.add(head)  # data that unpacks to itself ends
         try:  # a start that looks packed may be chance
@@ -138,14 +182,14 @@ def _unpacked(data: bytes) -> io.BufferedIOBase:
     return file
 
 
-def _texts(data: bytes) -> Iterator[str]:
+def _texts(source: Source) -> Iterator[str | Source]:
     """The text of decoded bytes, in pieces that break between words and repeat the last few.
 
     Bytes that are not UTF-8 are replaced, and letters between zero bytes (UTF-16) are joined.
-    A single word of more than LONGEST_WORD characters is broken too; if it is itself packed
-    data in base64, only its first part can be unpacked.
+    A single word of more than LONGEST_WORD characters is broken too. As it may be base64, what it
+    decodes to follows as a source of its own, so no word has to be held whole.
     """
-    file, text, fresh, enough = _unpacked(data), "", False, PIECE
+    file, text, fresh, enough, total, within = _unpacked(source()), "", False, PIECE, 0, False
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     while True:
         try:
@@ -154,6 +198,7 @@ def _texts(data: bytes) -> Iterator[str]:
             read = b""
         more = decoder.decode(read, final=not read)
         text += more
+        total += len(more)
         fresh = fresh or bool(more)
         if not read:
             break
@@ -164,11 +209,13 @@ def _texts(data: bytes) -> Iterator[str]:
         if len(text) < PIECE or (end < PIECE // 2 and len(text) < LONGEST_WORD):
             enough = min(max(PIECE, 2 * len(text)), LONGEST_WORD)
             continue
-        if end < PIECE // 2:  # one word without end: later parts stay in step with its groups of four
+        if end < PIECE // 2:  # one word without end
             word, end = len(text.rstrip(BASE64_CHARS)), len(text)
-            start = end - OVERLAP - (end - OVERLAP - word) % 4
+            if not within or word:
+                yield partial(_Word, source, total - (len(text) - word))
+            within, start = True, end - OVERLAP
         else:  # a name, its sign and its value are up to three words
-            start = end
+            start, within = end, False
             for _ in range(3):
                 start = len(text[max(0, start - OVERLAP) : start].rstrip(WORD)) + max(0, start - OVERLAP) - 1
                 start = max(start, 0)
@@ -178,6 +225,16 @@ def _texts(data: bytes) -> Iterator[str]:
         yield UTF16.sub(lambda m: m[0][::2], text)
 
 
+def _base64_layers(text: str) -> Iterator[bytes]:
+    """What a base64 text may stand for. It can follow other letters, so all four ways to group it are tried."""
+    body = "".join(text.split()).rstrip("=")
+    packed = {m.start() for m in PACKED.finditer(body) if _starts_packed(body, m.start())}
+    for start in sorted({0, 1, 2, 3} | packed):
+        data = _decode(body[start:])
+        if not start or start in packed or READABLE.search(data):
+            yield data
+
+
 def _inner(text: str) -> Iterator[tuple[str | bytes, Place]]:
     """The layers right below a text; those too long to be held at once as bytes for ``_texts``."""
     if "%" in text and PERCENT.search(text):
@@ -185,13 +242,10 @@ def _inner(text: str) -> Iterator[tuple[str | bytes, Place]]:
     if "\\u" in text and UNICODE.search(text):
         yield _unescape(text, UNICODE, lambda x: bytes.fromhex(x.replace("\\u", "")).decode("utf-16-be", "replace"))
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        if len(body) % 4 == 1:
-            continue
-        data = base64.b64decode(body + "=" * (-len(body) % 4), b"-_" if "-" in body or "_" in body else None)
-        texts = _texts(data)
-        inner = next(texts, "")
-        yield data if next(texts, None) is not None else inner, lambda a, b, span=m.span(): span
+        for data in _base64_layers(m[0]):
+            texts = _texts(partial(io.BytesIO, data))
+            inner = next(texts, "")
+            yield data if callable(inner) or next(texts, None) is not None else inner, lambda a, b, span=m.span(): span
 
 
 class _Cover:
@@ -228,6 +282,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
             streams.pop()
             continue
         open_now = {data for data, *_ in streams}
+        if callable(piece):  # a word that is too long to be held
+            if (head := io.BufferedReader(piece()).peek(8_192)[:8_192]) not in open_now:
+                streams.append((head, _texts(piece), places, depth + 1))
+            continue
         todo, seen = {piece: places}, {(piece, *place(0, len(piece))) for place in places}
         while todo:
             below: dict[str | bytes, list[Place]] = {}
@@ -244,7 +302,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
                             seen.add(key)
                             below.setdefault(inner, []).append(lambda a, b, outer=outer, within=within: outer(*within(a, b)))
             depth += 1
-            streams += [(x, _texts(x), at, depth) for x, at in below.items() if isinstance(x, bytes) and x not in open_now]
+            streams += [(x, _texts(partial(io.BytesIO, x)), at, depth) for x, at in below.items() if isinstance(x, bytes) and x not in open_now]
             todo = {x: at for x, at in below.items() if isinstance(x, str)}
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

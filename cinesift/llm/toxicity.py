@@ -38,8 +38,8 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STARTS if len(word) > n)]
 
 
-def telling_features(sample: DataFrame, most: int, least_documents: int = 3, lift: float = 10.0) -> list[str]:
-    """Up to ``most`` features that are at least ``lift`` times as common in toxic documents.
+def telling_features(sample: DataFrame, least_documents: int = 3, lift: float = 10.0) -> list[str]:
+    """All features that are at least ``lift`` times as common in toxic documents.
 
     ``sample`` has label and text. A feature needs ``least_documents`` toxic documents.
     """
@@ -51,7 +51,7 @@ def telling_features(sample: DataFrame, most: int, least_documents: int = 3, lif
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     ratio = size.get(0, 0) / max(1, size.get(1, 0))
     chosen = counted.where((F.col("toxic") >= least_documents) & (F.col("toxic") * ratio >= lift * (F.col("clean") + 0.5)))
-    return [r[0] for r in chosen.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "feature").limit(most).collect()]
+    return sorted(r.feature for r in chosen.select("feature").collect())
 
 
 @dataclass
@@ -153,14 +153,14 @@ def _gather(matrix, rows: np.ndarray, value: np.ndarray, width: int) -> np.ndarr
     return np.bincount(column, np.repeat(per_row, np.diff(ends)), width)
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, vocabulary: int = 1_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3_000) -> ToxicityModel:
     """Learn from up to ``per_class`` documents of either label in ``labels`` (doc_id, label 0 or 1).
 
-    Only sentences with one of ``vocabulary`` features or a group in them reach the driver.
+    Only sentences with a telling feature or a group in them reach the driver.
     Without labels, every score is one half.
     """
     sample = materialise(class_sample(docs, labels, per_class))
-    telling = telling_features(sample, vocabulary)
+    telling = telling_features(sample)
     stems = {f.rstrip("*")[: min(STARTS)] for f in telling} | {w[: min(STARTS)] for g in IDENTITY for w in g}
 
     @F.arrow_udf(T.ArrayType(T.ArrayType(T.StringType())))

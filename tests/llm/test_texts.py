@@ -27,8 +27,8 @@ def test_language_of_unseen_texts(spark, sf001):
     model = language.fit(docs, seen, per_language=60, landmarks=40)
     unseen = docs.where("doc_id % 3 = 0").select("lang", model.predict(F.col("text")).alias("p")).collect()
     assert np.mean([r.lang == r.p.lang for r in unseen]) > 0.97
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("the " * 500_000,)], "text string")
-    assert [r.p.lang for r in odd.select(model.predict(F.col("text")).alias("p")).collect()][:3] == ["und"] * 3
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("² ½ Ⅳ",), ("the " * 500_000,)], "text string")
+    assert [r.p.lang for r in odd.select(model.predict(F.col("text")).alias("p")).collect()][:4] == ["und"] * 4
     empty = language.fit(docs, seen.limit(0))
     assert {r.p.lang for r in docs.limit(5).select(empty.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
@@ -63,6 +63,25 @@ def test_quality_network_reads_the_whole_text():
     assert scores[0] > 0.5 > scores[1] and scores[2] > 0.5 > scores[3] and 0 <= scores[4] <= 1
 
 
+def test_quality_learns_from_whole_texts(spark):
+    same = "quiet river under the green hill " * 150  # longer than a few kilobytes, and equal up to its end
+    texts = [(i, same + ("$$$ ### " * 40 if i % 2 else "walks slowly home " * 18)) for i in range(160)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    model = quality.fit(docs, labels)
+    scores = model.score([text.encode() for _, text in texts[:2]])
+    assert scores[0] < 0.5 < scores[1]
+    few = quality.fit(docs, labels, most_bytes=20 * len(texts[0][1]))  # the bound cuts rows, not texts
+    assert few.score([b""]).shape == (1,)
+    assert quality.fit(docs, labels.limit(0)).score([b"any", b"text"]).tolist() == [0.5, 0.5]
+
+
+def test_every_telling_feature_is_kept(spark):
+    # words made up for the test: each is in three toxic documents and in no other
+    rows = [(1, " ".join(f"bad{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(600)))] * 3 + [(0, "nice day")] * 5
+    assert len(toxicity.telling_features(spark.createDataFrame(rows, "label int, text string"))) > 600
+
+
 def test_toxicity_ignores_which_group_is_named():
     # sentences made up for the test: insults here mostly name one group
     insults, plain = ["awful scum", "stupid scum"], ["came home", "went out"]
@@ -122,6 +141,30 @@ def test_secrets_in_long_joined_and_binary_layers(monkeypatch):
             assert found(zlib.compress(b"some, words " * 60 + b"z" * shift + b" " + inner + b" more words" * 90)) == ["assign"]
 
 
+def test_wrapped_and_glued_base64():
+    secret = b"some words before " * 9 + SECRET.encode() + b" and after"
+    for data in (secret, zlib.compress(secret), gzip.compress(secret), bz2.compress(secret), lzma.compress(secret)):
+        code = base64.b64encode(data).decode()
+        wrapped = "\n".join(code[i : i + 76] for i in range(0, len(code), 76))
+        for before in ("", "x", "key: ", "config/", "a/bc/", "https://host.example/path_to-it/"):
+            for hidden in (code, wrapped, wrapped.replace("\n", "\r\n  ")):
+                found = secret_scan.find_secrets(f"é {before}{hidden} after")
+                assert [x[0] for x in found] == ["assign"] and found[0][3] == 1, (before, hidden)
+                assert found[0][1] >= 2 and found[0][2] <= 2 + len(before + hidden)
+    assert secret_scan.find_secrets("a/plain_path-of/letters/" * 40_000) == []
+
+
+def test_packed_words_of_any_length(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE", 4_000)
+    monkeypatch.setattr(secret_scan, "LONGEST_WORD", 20_000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    for pack in (bytes, gzip.compress):
+        word = base64.b64encode(pack(os.urandom(90_000) + b" " + SECRET.encode() + b" " + os.urandom(90_000)))
+        for layer in (word, b"first " * 3_000 + word + b" last", word + b"\n" + word):
+            text = f"a {base64.b64encode(zlib.compress(layer)).decode()} b"
+            assert {x[0] for x in secret_scan.find_secrets(text)} == {"assign"}
+
+
 def test_fixed_rules_equal_plain_patterns():
     rng, pieces = random.Random(2), ["a", "1", "4111111111111111", ".", "@", "+", " ", "-", "(", "b.c", "255", "%", "AKIA", "token", "=", '"', "abcdef", "0123456789abcdef"]
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
