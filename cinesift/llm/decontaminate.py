@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.llm.dropping import without
+
 #: Everything between words: ASCII characters that are neither digits nor letters.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Windows (about 200 bytes each) that are broadcast; more are joined by a shuffle.
@@ -118,6 +120,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
 
     Every row is judged by its own text, also where rows share a doc_id or have none.
     """
-    hit = _marked(docs, benchmark, size).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("key").alias("hit_key"))
-    same = docs.doc_id.eqNullSafe(hit.hit_id) & (F.xxhash64(docs.text) == hit.hit_key)
-    return docs.join(hit.distinct(), same, "left_anti")
+    hit = _marked(docs, benchmark, size).where("n_hit > 0")
+    return without(docs, hit.select(F.col("doc_id").alias("drop_id"), F.col("key").alias("drop_key")))

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.llm.dropping import without
 from cinesift.session import materialise
 
 BITS = 64
@@ -230,13 +231,18 @@ def keep_representatives(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     other and stay only where no row of their group has one. Rows that share a doc_id
     are told apart by their texts.
     """
-    text_hash = F.xxhash64("text")
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("key"))
-    rows = docs.select(row.alias("row"), fingerprint(F.col("text"), shingle).alias("fp"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("key"))
+    rows = materialise(docs.select(row.alias("row"), fingerprint(F.col("text"), shingle).alias("fp")))
     firsts = materialise(rows.groupBy("fp").agg(F.min("row").alias("row")))
     found = components(near_links(firsts.select("fp", F.col("fp").alias("node")), max_bits))
     firsts = firsts.join(found, firsts.fp == found.node, "left").groupBy(F.coalesce("component", "fp")).agg(F.min("row").alias("row"))
-    firsts = firsts.select(F.col("row.doc_id").alias("first_id"), F.col("row.key").alias("first_key"))
-    keyed = docs.withColumn("first_key_of_row", text_hash)
-    same = keyed.doc_id.eqNullSafe(firsts.first_id) & (keyed.first_key_of_row == firsts.first_key)
-    return keyed.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "first_key_of_row"]).select(docs.columns)
+    counted = rows.groupBy("row").agg(F.count("*").alias("copies")).join(firsts.withColumn("first", F.lit(True)), "row", "left")
+    # all rows but the first of each group, and firsts that stand in the table more than once
+    marked = counted.where("first IS NULL OR copies > 1").select(F.col("row.doc_id").alias("drop_id"), F.col("row.key").alias("drop_key"), "first")
+    marked = materialise(marked)
+    kept, repeated = without(docs, marked.where("first IS NULL")), marked.where("first")
+    if repeated.isEmpty():
+        return kept
+    same = docs.doc_id.eqNullSafe(repeated.drop_id) & (F.xxhash64(docs.text).eqNullSafe(repeated.drop_key))
+    once = docs.join(repeated, same, "left_semi").withColumn("key_of_row", F.xxhash64("text")).dropDuplicates(["doc_id", "key_of_row"])
+    return without(kept, repeated).union(once.select(docs.columns))
