@@ -61,8 +61,10 @@ def year_of(date_str: Column) -> Column:
     return F.split(date_str, "-").getItem(0).try_cast("int")
 
 
-def _genre_names(genres: Column, known: DataFrame | None = None) -> Column:
-    return F.transform(F.coalesce(genres, F.array()), lambda g: g["name"])
+def _genre_names(genres: Column) -> Column:
+    """Genre names, with 'Other' for those that the older contract doesn't list, each once."""
+    name = lambda g: F.when(g["name"].isin(*dom.V10_GENRES), g["name"]).otherwise(dom.OTHER_GENRE)
+    return F.array_distinct(F.transform(F.coalesce(genres, F.array()), name))
 
 
 def to_record_v10(details: DataFrame, credits: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def to_record_v10(details: DataFrame, credits: DataFrame) -> DataFrame:
             F.col("popularity"),
             F.col("budget"),
             F.col("revenue"),
-            F.coalesce(F.col("original_language"), F.lit("en")).alias("language"),
+            F.when(F.coalesce("original_language", F.lit("en")).isin(*dom.V10_LANGUAGES), F.coalesce("original_language", F.lit("en")))
+            .otherwise("other")
+            .alias("language"),
             F.coalesce(F.try_element_at(F.col("origin_country"), F.lit(1)), F.lit("US")).alias("country"),
             F.coalesce(F.col("status"), F.lit("Released")).alias("status"),
             F.coalesce(F.col("tagline"), F.lit("")).alias("tagline"),

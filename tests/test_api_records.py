@@ -39,7 +39,7 @@ def test_records_v10_match_python(spark, data_dir, folder):
     for api_id, d in details.items():
         c = credits.get(api_id, {})
         title, syn, year = d["title"] or "", d["overview"] or "", _year(d["release_date"])
-        genres = tuple(g["name"] for g in d["genres"] or [])
+        genres = tuple(dict.fromkeys(g["name"] if g["name"] in dom.V10_GENRES else "Other" for g in d["genres"] or []))
         if not (title != "" and len(syn) > 50 and year not in (None, 0) and genres):
             continue
         cast = c.get("cast")
@@ -74,3 +74,10 @@ def test_records_v11_match_python(spark, data_dir, folder):
             d["budget"] if d["budget"] > 0 else None, d["revenue"] if d["revenue"] > 0 else None, d["vote_count"],
         )
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_v10_keep_to_the_genres_and_languages_of_their_contract(spark, data_dir, folder):
+    records = sources.api_detail_to_record_v10(spark, f"{data_dir}/{folder}").select("genres", "metadata.language").collect()
+    assert {g for r in records for g in r.genres} <= set(dom.V10_GENRES)
+    assert {r.language for r in records} <= set(dom.V10_LANGUAGES) and len(records) > 100
