@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.operators import keywords
 from cinesift.sources import api_records as api
-from cinesift.sources import ledger, people, serving
+from cinesift.sources import films, ledger, people, serving
 from cinesift.sources.tables import read_table
 from cinesift.sources.written import fresh_folder, job_folder, save
 
@@ -85,3 +85,18 @@ def serving_tables(spark: SparkSession, root: str, folder: str | None = None) ->
 def keyword_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """How many films of each genre have every keyword."""
     return keywords.keyword_vocabulary(api.latest_details(read_table(spark, root, "film_details"), ["genres", "keywords"]))
+
+
+def film_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Which submitted records describe the same film, by any of their ids."""
+    return films.film_identity(read_table(spark, root, "catalog_records"))
+
+
+def merged_film_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per film with the newest usable value of every field."""
+    return films.merged_film_records(read_table(spark, root, "catalog_records"))
+
+
+def catalog_api_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Fields in which the catalog and the service's newest film details disagree."""
+    return films.catalog_api_conflicts(read_table(spark, root, "catalog_records"), read_table(spark, root, "film_details"))
