@@ -3,7 +3,7 @@ against a fitted category list."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.operators.dimensions import with_single_row
@@ -13,14 +13,12 @@ from cinesift.operators.numbering import number_rows
 def category_index(items: DataFrame, value: Column) -> DataFrame:
     """(value, index, n): distinct non-null values in code-point order, indexed from 0.
 
-    The window runs over the distinct values only (one row per category).
+    The values are numbered by ranges of their order, so no task sorts them all.
     """
     counts = items.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return counts.select(
-        "value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("index"), F.col("n").cast("bigint").alias("n")
-    )
+    return number_rows(counts, ["value"], "index").select("value", F.col("index").cast("int").alias("index"), "n")
 
 
 def one_hot(items: DataFrame, value: Column, index: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cinesift.functions import domains as dom
 from cinesift.operators.dimensions import decade_of, with_single_row
+from cinesift.operators.quantiles import exact_quantiles
+from cinesift.session import materialise
 
 
 def genre_column(name: str) -> str:
@@ -203,7 +205,7 @@ def fit_min_max(long: DataFrame) -> DataFrame:
 
 def fit_robust(long: DataFrame) -> DataFrame:
     """(feature, median, q1, q3, iqr) with linear interpolation; iqr 0 replaced by 1."""
-    p = long.groupBy("feature").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q"))
+    p = exact_quantiles(long, (0.25, 0.5, 0.75))
     iqr = p["q"][2] - p["q"][0]
     return p.select("feature", p["q"][1].alias("median"), p["q"][0].alias("q1"), p["q"][2].alias("q3"),
                     F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
@@ -379,12 +381,12 @@ def pca_projection(items: DataFrame, c: int = 3) -> DataFrame:
     """Projection of standardised numeric features on the top ``c`` principal components.
 
     Means, deviations and the covariance matrix come from two aggregation
-    passes; only the 8x8 eigen-decomposition runs on the driver; the
-    projection is a distributed projection with literal coefficients.
+    passes over a written copy of the features; only the 8x8 eigen-decomposition runs on
+    the driver; the projection is a distributed projection with literal coefficients.
     """
     import numpy as np
 
-    wide = items.select("movie_id", *numeric_columns())
+    wide = materialise(items.select("movie_id", *numeric_columns()))
     fit = wide.agg(*[x for col in NUMERIC_FEATURES for x in (F.avg(col).alias(f"m_{col}"), F.stddev_pop(col).alias(f"s_{col}"))]).first()
 
     def z(col):

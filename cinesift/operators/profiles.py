@@ -20,6 +20,8 @@ from cinesift.operators.dimensions import (
     with_single_row,
 )
 from cinesift.operators.diversity import dimension_stats
+from cinesift.operators.quantiles import exact_quantiles
+from cinesift.session import materialise
 
 
 def _all() -> Window:
@@ -114,16 +116,19 @@ def temporal_profile(items: DataFrame) -> DataFrame:
 
 
 def rating_profile(items: DataFrame) -> DataFrame:
-    a = F.col("ratings.average")
-    n = F.col("ratings.count")
-    return items.agg(
+    rated = materialise(items.select(F.col("ratings.average").alias("average"), F.col("ratings.count").alias("count")))
+    a, n = F.col("average"), F.col("count")
+    both = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in ("average", "count")])
+    medians = exact_quantiles(rated.select(F.inline(both)), (0.5,))
+    median = lambda name: F.max(F.when(F.col("feature") == name, F.col("q")[0])).alias(f"{name}_median")
+    return with_single_row(rated, medians.agg(median("average"), median("count"))).agg(
         F.avg(a).alias("avg_mean"),
-        F.median(a).alias("avg_median"),
+        F.max("average_median").alias("avg_median"),
         F.stddev_pop(a).alias("avg_std"),
         F.min(a).alias("avg_min"),
         F.max(a).alias("avg_max"),
         F.avg(n).alias("count_mean"),
-        F.median(n).cast("double").alias("count_median"),
+        F.max("count_median").alias("count_median"),
         F.stddev_pop(n).alias("count_std"),
         F.sum(n).cast("bigint").alias("count_total"),
     )
@@ -151,19 +156,17 @@ def rating_by_decade(items: DataFrame, min_items: int = 5) -> DataFrame:
 def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width bins between min and max; the last bin is closed.
 
-    ``values`` is pre-aggregated to value counts, then binned; every bin
-    0..bins-1 is listed, empty ones with n = 0.
+    The bounds reach all rows as a scalar subquery, so each task bins and counts its own rows.
+    Every bin 0..bins-1 is listed, empty ones with n = 0.
     """
-    vc = value_counts(values, F.col(col).cast("double"), "x")
-    lo = F.min("x").over(_all())
-    hi = F.max("x").over(_all())
-    framed = vc.select("x", "c", lo.alias("lo"), hi.alias("hi"))
+    found = materialise(values.select(F.col(col).cast("double").alias("x")).where("x IS NOT NULL"))
+    bounds = found.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    framed = with_single_row(found, bounds)
     w = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("x") - F.col("lo")) / w), F.lit(bins - 1))
     )
-    binned = framed.groupBy(b.cast("int").alias("bin")).agg(F.sum("c").alias("n"))
-    bounds = framed.agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"))
+    binned = framed.groupBy(b.cast("int").alias("bin")).agg(F.count("*").alias("n"))
     spark = values.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     width = (F.col("hi") - F.col("lo")) / bins

@@ -69,7 +69,7 @@ def min_max_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 def robust_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Numeric inputs centred on the median and scaled by the interquartile range."""
-    long = _numeric(spark, root)
+    long = materialise(_numeric(spark, root))
     return feat.transform_robust(long, _saved(feat.fit_robust(long), "robust_scaler", root))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions import domains as dom
 from cinesift.functions.people import crew_role, gender_label, standard_department, standard_job
-from cinesift.sources.written import newest, save
+from cinesift.sources.parts import read_parts, save_parts, touched_parts
 
 DETAIL_COLUMNS = ("title", "runtime", "budget", "revenue", "vote_count", "popularity")
 
@@ -40,20 +40,29 @@ def upsert_details(batch: DataFrame, folder: str) -> DataFrame:
     """Merge a batch of detail rows into the film table kept below ``folder``.
 
     A film's row is replaced only by a newer ``fetched_at``. Fetches are counted from a table
-    of all those merged so far, so merging a batch again changes nothing.
+    of all those merged so far, so merging a batch again changes nothing. Only the parts of
+    both tables that hold the batch's films are read and written.
     """
-    spark = batch.sparkSession
+    spark, touched = batch.sparkSession, touched_parts(batch, "api_id")
     rows = batch.select("api_id", "fetched_at", *DETAIL_COLUMNS)
     fetches = batch.groupBy("api_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-    stored, known = newest(spark, f"{folder}/films"), newest(spark, f"{folder}/fetches")
+    stored, known = read_parts(spark, f"{folder}/films", touched), read_parts(spark, f"{folder}/fetches", touched)
     if stored is not None:
         rows = rows.unionByName(stored.select(rows.columns))
     if known is not None:
         fetches = fetches.unionByName(known).groupBy("api_id", "fetched_at").agg(F.max("n").alias("n"))
-    fetches = save(fetches, f"{folder}/fetches")
+    if touched:
+        save_parts(fetches, f"{folder}/fetches", "api_id")
+        save_parts(_counted(rows, read_parts(spark, f"{folder}/fetches", touched)), f"{folder}/films", "api_id")
+    films = read_parts(spark, f"{folder}/films")
+    return _counted(rows, fetches) if films is None else films
+
+
+def _counted(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each film's newest row with its number of fetches and the time of the first."""
     counts = fetches.groupBy("api_id").agg(F.sum("n").alias("n_fetches"), F.min("fetched_at").alias("first_fetched_at"))
     films = latest_by(rows, "api_id", "fetched_at", list(DETAIL_COLUMNS)).join(counts, "api_id")
-    return save(films.select("api_id", "fetched_at", *DETAIL_COLUMNS, "n_fetches", "first_fetched_at"), f"{folder}/films")
+    return films.select("api_id", "fetched_at", *DETAIL_COLUMNS, "n_fetches", "first_fetched_at")
 
 
 def year_of(date_str: Column) -> Column:

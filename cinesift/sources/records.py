@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.sources.written import newest, save
+from cinesift.sources.parts import read_parts, save_parts, touched_parts
 
 
 def movie_key(col: str = "movie_id") -> Column:
@@ -52,15 +52,25 @@ def upsert_records(batch: DataFrame, folder: str) -> DataFrame:
 
     The table has the winner per trimmed movie id, its number of versions and their sources.
     It is derived from a table of all versions merged so far, so merging a batch again changes
-    nothing, and late rows with an older submission time lose.
+    nothing, and late rows with an older submission time lose. Only the parts of both tables
+    that hold the batch's ids are read and written.
     """
     versions = batch.where(has_key()).select(movie_key().alias("movie_id"), *VERSION[1:]).groupBy(*VERSION).agg(F.count(F.lit(1)).alias("n"))
-    known = newest(batch.sparkSession, f"{folder}/versions")
+    spark, touched = batch.sparkSession, touched_parts(versions, "movie_id")
+    known = read_parts(spark, f"{folder}/versions", touched)
     if known is not None:
         versions = versions.unionByName(known).groupBy(*VERSION).agg(F.max("n").alias("n"))
-    winners = (
-        save(versions, f"{folder}/versions")
-        .groupBy("movie_id")
+    if touched:
+        save_parts(versions, f"{folder}/versions", "movie_id")
+        save_parts(_winners(read_parts(spark, f"{folder}/versions", touched)), f"{folder}/current", "movie_id")
+    current = read_parts(spark, f"{folder}/current")
+    return _winners(versions) if current is None else current
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """The current record of every movie id, with its number of versions and their sources."""
+    return (
+        versions.groupBy("movie_id")
         .agg(
             F.max(F.struct("submitted_at", "record_id", "source")).alias("_w"),
             F.sum("n").alias("n_versions"),
@@ -68,7 +78,6 @@ def upsert_records(batch: DataFrame, folder: str) -> DataFrame:
         )
         .select("movie_id", "_w.record_id", "_w.source", "_w.submitted_at", "n_versions", "sources")
     )
-    return save(winners, f"{folder}/current")
 
 
 def keyless_records(records: DataFrame) -> DataFrame:
