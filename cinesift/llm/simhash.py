@@ -32,7 +32,7 @@ BITS = 64
 #: Words hashed at a time, which bounds the memory that one very long text takes.
 WORDS_AT_ONCE = 200_000
 #: Node pairs walked at a time; larger frontiers are cut and walked in turn.
-PAIRS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 200_000
 #: Fingerprints of one block value that a single task takes in any case.
 GROUP_FLOOR = 8_192
 
