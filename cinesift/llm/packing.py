@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cinesift.session import materialise
+from cinesift.sources.written import fresh_folder, save
 
 #: Id that ends every document.
 END = 0
@@ -115,11 +116,11 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield some
 
 
-PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
 def tokenize_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Documents as pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32.
+    """Documents as pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32, ids.
 
     Each document is its ids and an end id. Only longer ones are cut, so that every
     piece but the first is full. A null text is empty and gives the end id alone.
@@ -129,17 +130,19 @@ def tokenize_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> Dat
         end = array("I", [END]).tobytes()
         for batch in batches:
             keys = iter(batch.column(0).to_pylist())
-            rows = []
             for texts in _slices([t.as_py() or "" for t in batch.column(1)]):
-                for ids in tokenizer(path).encode(texts):
-                    ids, key = ids + end, next(keys)
-                    n = len(ids) // 4
+                rows, coded = [], [ids + end for ids in tokenizer(path).encode(texts)]
+                for ids in coded:
+                    n, key = len(ids) // 4, next(keys)
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     rows += [(key, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                columns = list(zip(*rows))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                # the pieces follow one another, so their lengths say where each one's ids end
+                ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(coded), "<i4"))
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                yield pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(columns, kinds)], ids], names)
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECE)
 
@@ -172,39 +175,45 @@ def best_fit(lengths: list[int], capacity: int = CAPACITY, open_sequences: int =
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """Adds sequence_id and offset to pieces that have doc_id, piece and length.
+    """The place of every piece: its ``row``, with sequence_id and offset.
 
-    ``pieces`` is split evenly into tasks of a bounded number of rows. Long pieces come
-    first, so that short ones are left to fill the gaps. The order depends on the rows
-    alone, so a task that runs again packs them alike.
+    ``pieces`` has row (a different number for each), doc_id, piece, length and ids_crc32. It is split
+    evenly into tasks of a bounded number of rows. Long pieces come first, so that short
+    ones are left to fill the gaps. The order depends on the rows alone, so a task that
+    runs again packs them alike.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
+        order = [("length", "descending"), *[(name, "ascending") for name in ("doc_id", "piece", "ids_crc32", "row")]]
         table = pa.Table.from_batches(batches).sort_by(order)
         placed = best_fit(table.column("length").to_pylist(), capacity, open_sequences)
         first = TaskContext.get().partitionId() << 32
         where = np.array(placed, np.int64).reshape(-1, 2)
-        table = table.append_column("sequence_id", pa.array(where[:, 0] + first)).append_column("offset", pa.array(where[:, 1]))
+        table = table.select(["row"]).append_column("sequence_id", pa.array(where[:, 0] + first)).append_column("offset", pa.array(where[:, 1]))
         yield from table.to_batches()
 
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
-    return pieces.repartition(tasks).mapInArrow(place, PIECE + ", sequence_id bigint, offset bigint")
+    slim = pieces.select("row", "doc_id", "piece", "length", "ids_crc32")
+    return slim.repartition(tasks).mapInArrow(place, "row bigint, sequence_id bigint, offset bigint")
 
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise and pack documents: one row per piece with its place in a sequence.
+    """Tokenise and pack documents: one row per piece with its ids and its place in a sequence.
 
     Takes doc_id and text and ignores other columns; ``path`` is a ``tokenizers`` file,
     by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names. Returns doc_id,
-    piece, start, length, ids_crc32, sequence_id and offset. Null and empty texts are one
-    piece of one id. Repeated rows, and rows without a doc_id, are packed once each. No
-    rows give no rows.
+    piece, start, length, ids_crc32, sequence_id, offset and ids. A sequence is the ids of its
+    pieces, one after the other by offset. Null and empty texts are one piece of one id.
+    Repeated rows, and rows without a doc_id, are packed once each. No rows give no rows.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(materialise(tokenize_pieces(docs, path, capacity)), capacity)
+    numbered = tokenize_pieces(docs, path, capacity).withColumn("row", F.monotonically_increasing_id())
+    # kept as columns, so that placing the pieces doesn't read their ids
+    pieces = save(numbered, fresh_folder(docs.sparkSession, "packing"))
+    placed = materialise(pack(pieces, capacity))
+    return pieces.join(placed, "row").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def sequence_ids(docs: DataFrame, placed: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -220,7 +229,7 @@ def sequence_ids(docs: DataFrame, placed: DataFrame, path: str, capacity: int =
         coded = [x + end for some in _slices([t.as_py() or "" for t in texts]) for x in tokenizer(path).encode(some)]
         return pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in coded], pa.list_(pa.int32()))
 
-    coded = docs.select("doc_id", ids_of("text").alias("ids")).join(placed, "doc_id")
+    coded = docs.select("doc_id", ids_of("text").alias("ids")).join(placed.drop("ids"), "doc_id")
     part = F.struct("offset", F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("ids"))
     grouped = coded.select("sequence_id", part.alias("part")).groupBy("sequence_id").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     return grouped.select("sequence_id", F.flatten("parts.ids").alias("ids"))

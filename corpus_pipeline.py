@@ -52,7 +52,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, placed in sequences of 2,048: one row per piece."""
+    """The documents' tokens, placed in sequences of 2,048: one row per piece, with its token ids."""
     small_batches(spark)
     return packing.pack_documents(docs)
 

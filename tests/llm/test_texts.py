@@ -221,6 +221,16 @@ def test_packing_keeps_every_id_and_leaves_no_gap(make_docs):
     assert packing.pack_documents(make_docs(texts).limit(0), TOKENIZER).count() == 0
 
 
+def test_packed_pieces_hold_their_ids(make_docs):
+    whole = Tokenizer.from_file(TOKENIZER)
+    texts = ["one two", None, "ten words " * 300, "one two"]
+    rows = packing.pack_documents(make_docs(texts), TOKENIZER, capacity=100).collect()
+    for i, text in enumerate(texts):
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
+        assert [x for r in own for x in r.ids] == [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        assert [len(r.ids) for r in own] == [r.length for r in own]
+
+
 def test_best_fit_closes_the_fullest():
     assert packing.best_fit([6, 5, 4, 5, 3], 10, 8) == [(0, 0), (1, 0), (0, 6), (1, 5), (2, 0)]
     assert packing.best_fit([6, 5, 5, 4], 10, 1) == [(0, 0), (1, 0), (1, 5), (2, 0)]
