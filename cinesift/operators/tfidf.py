@@ -24,6 +24,8 @@ from cinesift.functions.text import clean_text
 # A term in at least this share of the documents is common. With a hundred different terms a
 # document, at most a hundred thousand can be, so their table is small enough to send to every task.
 COMMON_SHARE = 0.001
+# Documents whose terms one task counts, joins and scales, so its memory doesn't depend on their number.
+DOCS_PER_TASK = 5_000
 
 
 def frequency_limits(n_docs: int) -> tuple[int, float]:
@@ -59,7 +61,8 @@ def tfidf(docs: DataFrame, min_df: int | None = None, max_df: float | None = Non
     n_docs = docs.count()
     least, most = frequency_limits(n_docs)
     least, most = least if min_df is None else min_df, most if max_df is None else max_df
-    cleaned = docs.select("movie_id", strip_accents(clean_text(F.col("text"))).alias("t"))
+    tasks = -(-n_docs // DOCS_PER_TASK) or 1
+    cleaned = docs.repartition(tasks, "movie_id").select("movie_id", strip_accents(clean_text(F.col("text"))).alias("t"))
     tf = (
         with_terms(cleaned).select("movie_id", F.explode("terms").alias("term"))
         .groupBy("movie_id", "term")
@@ -73,7 +76,9 @@ def tfidf(docs: DataFrame, min_df: int | None = None, max_df: float | None = Non
     # common terms are looked up in place; only rare ones, which no task gets many rows of, are shuffled
     common = F.col("df") >= max(COMMON_SHARE * n_docs, 2)
     marked = tf.join(F.broadcast(vocab.where(common).select("term", "idf")), "term", "left")
-    rare = marked.where(F.col("idf").isNull()).drop("idf").join(vocab.where(~common).select("term", "idf"), "term")
+    rare = marked.where(F.col("idf").isNull()).drop("idf").repartition(tasks, "term")
+    rare = rare.join(vocab.where(~common).select("term", "idf").repartition(tasks, "term"), "term")
     w = marked.where(F.col("idf").isNotNull()).unionByName(rare).select("movie_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    w = w.repartition(tasks, "movie_id")
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("movie_id")))
     return w.select("movie_id", "term", (F.col("w") / norm).alias("weight"))

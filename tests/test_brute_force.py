@@ -59,6 +59,15 @@ def brute_tfidf(cleaned: dict[str, str], n_docs: int) -> dict[tuple[str, str], f
     return out
 
 
+def test_tfidf_spreads_documents_over_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"m{i}", f"quiet harbour number{i % 5}") for i in range(40)], "movie_id string, text string")
+    whole = {(r.movie_id, r.term): r.weight for r in tfidf(docs).collect()}
+    monkeypatch.setattr("cinesift.operators.tfidf.DOCS_PER_TASK", 4)
+    spread = tfidf(docs, max_df=1.0)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 5
+    assert {(r.movie_id, r.term): r.weight for r in tfidf(docs).collect()} == pytest.approx(whole)
+
+
 def test_tfidf_matches_python(spark):
     docs = spark.createDataFrame(DOCS, "movie_id string, text string")
     got = {(r.movie_id, r.term): r.weight for r in tfidf(docs).collect()}
