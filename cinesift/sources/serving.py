@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinesift.functions.people import standard_department, standard_job
@@ -21,24 +21,38 @@ ROLE_JOBS = ("director", "writer", "producer", "cinematographer", "editor", "com
 
 
 def standardised_credits(credits: DataFrame) -> DataFrame:
-    """(api_id, person_id, job, department, role): who did what in the newest credits of each film."""
-    newest = credits.groupBy("api_id").agg(F.max("fetched_at").alias("fetched_at"))
-    current = credits.join(newest, ["api_id", "fetched_at"])
-    cast = current.select("api_id", F.explode("cast").alias("p")).select(
-        "api_id", "p.person_id", F.lit("Actor").alias("job"), F.lit("Acting").alias("department"), F.lit("actor").alias("role")
-    )
-    job = standard_job(F.col("p.job"))
-    role = F.when(F.lower(job).isin(*ROLE_JOBS), F.lower(job)).otherwise(F.lit("producer"))
-    crew = current.select("api_id", F.explode("crew").alias("p")).where(F.trim("p.job") != "").select(
-        "api_id", "p.person_id", job.alias("job"), standard_department(F.col("p.department")).alias("department"), role.alias("role")
+    """(api_id, person_id, job, department, role): who did what in the newest credits of each film.
+
+    Credits are brought together by film once: to find the newest, and to remove repeats in them.
+    """
+    by_film = Window.partitionBy("api_id").orderBy(F.desc("fetched_at"))
+    fetched = credits.dropna(subset=["api_id", "fetched_at"]).select(
+        "api_id", "fetched_at", F.col("cast.person_id").alias("cast"), F.arrays_zip("crew.person_id", "crew.job", "crew.department").alias("crew")
     )
-    return cast.union(crew).where("person_id IS NOT NULL").distinct()
+    current = fetched.withColumn("age", F.rank().over(by_film)).where("age = 1")
+    # one list of both: only the cast has no job in it
+    none = F.array().cast("array<struct<person_id: bigint, job: string, department: string>>")
+    no_job = F.lit(None).cast("string")
+    cast = F.transform("cast", lambda i: F.struct(i.alias("person_id"), no_job.alias("job"), no_job.alias("department")))
+    crew = F.filter("crew", lambda p: F.trim(p["job"]) != "")
+    people = current.select("api_id", F.inline(F.concat(F.coalesce(cast, none), F.coalesce(crew, none)))).where("person_id IS NOT NULL")
+    job = F.coalesce(standard_job(F.col("job")), F.lit("Actor"))
+    people = people.select("api_id", "person_id", F.col("job").isNull().alias("acts"), job.alias("job"), "department")
+    department = F.when(F.col("acts"), "Acting").otherwise(standard_department(F.col("department")))
+    role = F.when(F.col("acts"), "actor").when(F.lower("job").isin(*ROLE_JOBS), F.lower("job")).otherwise("producer")
+    # the role follows from job and department, as only the cast is in "Acting"
+    named = people.select("api_id", "person_id", "job", department.alias("department"), role.alias("role"))
+    return named.dropDuplicates(["api_id", "person_id", "job", "department"])
 
 
 def _linked(films: DataFrame, column: str, key: str) -> DataFrame:
-    """(api_id, key, name): one row per film and distinct id in a list column."""
-    rows = films.select("api_id", F.explode(column).alias("x")).where("x.id IS NOT NULL")
-    return rows.groupBy("api_id", F.col("x.id").alias(key)).agg(F.min("x.name").alias("name"))
+    """(api_id, key, name): one row per film and distinct id in a list column.
+
+    A film has one row, so repeated ids are found within it.
+    """
+    rows = films.select("api_id", column, F.explode(F.array_distinct(f"{column}.id")).alias(key)).where(F.col(key).isNotNull())
+    named = F.filter(column, lambda x: x["id"] == F.col(key))
+    return rows.select("api_id", key, F.array_min(F.transform(named, lambda x: x["name"])).alias("name"))
 
 
 def _checked(rows: DataFrame, *references: tuple[str, DataFrame]) -> DataFrame:
